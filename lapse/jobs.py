@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapse.plans import feature_table as ft
 from lapse.plans import features as fe
+from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
+from lapse.plans import trends as tr
 from lapse.sources.tables import Tables, load_tables
 
 BACKFILL_CUTOFF = dt.datetime(2024, 3, 31)
@@ -141,3 +143,34 @@ def return_rates(spark: SparkSession, path: str) -> DataFrame:
 
 def history_defaults(spark: SparkSession, path: str) -> DataFrame:
     return churn_feature_table(spark, path).select("customer_id", "has_return_history", "device_types_used")
+
+
+# ---------------------------------------------------------------- trends and segments
+
+
+def activity_trend(spark: SparkSession, path: str) -> DataFrame:
+    tables, clock = _open(spark, path)
+    return tr.activity_trend(tables.customers, tables.orders, tables.sessions, clock)
+
+
+def decayed_activity(spark: SparkSession, path: str) -> DataFrame:
+    tables, clock = _open(spark, path)
+    return tr.decayed_activity(tables.customers, tables.orders, clock)
+
+
+def engagement_consistency(spark: SparkSession, path: str) -> DataFrame:
+    tables, clock = _open(spark, path)
+    return tr.engagement_consistency(tables.customers, tables.orders, tables.sessions, clock)
+
+
+def class_balance(spark: SparkSession, path: str) -> DataFrame:
+    tables, clock = _open(spark, path)
+    return sg.class_balance(sn.churn_labels(tables.customers, tables.orders, clock))
+
+
+def churn_rate_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    tables, clock = _open(spark, path)
+    cohort = sn.churn_cohort(tables.customers, tables.orders, clock)
+    labels = sn.churn_labels(tables.customers, tables.orders, clock)
+    return sg.churn_rate_by_segment(cohort.join(labels, "customer_id")).select(
+        "segment_type", "segment_value", "customers", "churned", "churn_rate")

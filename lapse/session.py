@@ -58,12 +58,20 @@ def scratch_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 def materialize(df):
     """Cut lineage with a reliable checkpoint in the shared folder.
 
     Iterative work (model fits, repeated scoring) then restarts from the
     written data when an executor is lost, instead of recomputing the whole
-    feature plan.
+    feature plan. Small results are read back through fewer partitions
+    (about ``ROWS_PER_PARTITION`` rows each), which keeps the many short jobs
+    of iterative fits from being dominated by task overhead.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    done = df.checkpoint(eager=True)
+    rows = done.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    return done.coalesce(wanted) if wanted < done.rdd.getNumPartitions() else done

@@ -96,3 +96,27 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {path}")
     return spark.read.parquet(version)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (model metadata) through the cluster file system."""
+    fs, jpath = _fs(spark, path)
+    parent = jpath.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
