@@ -17,6 +17,7 @@ from lapse.plans import features as fe
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
 from lapse.plans import trends as tr
+from lapse.sources import sql_file
 from lapse.sources.tables import Tables, load_tables
 
 BACKFILL_CUTOFF = dt.datetime(2024, 3, 31)
@@ -174,3 +175,8 @@ def churn_rate_by_segment(spark: SparkSession, path: str) -> DataFrame:
     labels = sn.churn_labels(tables.customers, tables.orders, clock)
     return sg.churn_rate_by_segment(cohort.join(labels, "customer_id")).select(
         "segment_type", "segment_value", "customers", "churned", "churn_rate")
+
+
+def run_sql_file(spark: SparkSession, path: str, sql_path: str | None = None) -> DataFrame:
+    """Evaluate a SQL file over the registered source tables (the bundled monthly revenue report by default)."""
+    return sql_file.run_sql_file(spark, path, sql_path or sql_file.EXAMPLE_SQL)

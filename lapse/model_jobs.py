@@ -33,6 +33,7 @@ from lapse.plans.feature_table import NUMERIC_FEATURES, build_feature_table
 from lapse.session import materialize, scratch_path
 from lapse.sources.sinks import publish_table, write_csv, write_text
 from lapse.sources.tables import load_tables
+from lapse.streaming.jobs import run_to_completion
 
 _memo: dict = {}
 _lock = threading.RLock()
@@ -346,3 +347,25 @@ def local_surrogate_explanations(spark: SparkSession, path: str, samples: int =
     means, sds = means_and_deviations(elems, [f"e{i}" for i in range(dim)])
     return ex.local_surrogates(design(spark, path), _stack_predict(spark, path),
                                preparation(spark, path).feature_names, means, sds, samples=samples)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return run_to_completion(spark, name, path, scratch_path(spark, "streams", name, _digest(path)))
+
+
+def session_event_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(spark, path, "session_event_ingest")
+
+
+def streaming_event_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(spark, path, "streaming_event_funnel")
+
+
+def streaming_order_activity(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(spark, path, "streaming_order_activity")
+
+
+def streaming_session_activity(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(spark, path, "streaming_session_activity")
