@@ -273,18 +273,29 @@ def device_diversity(sessions: DataFrame, devices: DataFrame, clock: Clock) -> D
 
 # ---------------------------------------------------------------- click events
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id: redelivered copies share customer, time, type and product."""
-    return events.dropDuplicates(["event_id"])
+def _earliest_present(col: str) -> F.Column:
+    """The value of ``col`` on the earliest-received copy that has one (NULL if no copy has)."""
+    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("received_at").alias("r"), F.col(col).alias("v"))))[
+        "v"].alias(col)
+
+
+def distinct_events(events: DataFrame, cols=("customer_id", "event_type", "product_id")) -> DataFrame:
+    """One row per event_id.
+
+    A redelivered copy normally repeats its event exactly; when copies
+    disagree (one copy lost its customer or type), each field takes its
+    earliest non-NULL value by arrival time. The rule depends only on the
+    rows, never on their order or partitioning.
+    """
+    return events.groupBy("event_id").agg(*[_earliest_present(c) for c in cols])
 
 
 def event_funnel(events: DataFrame, clock: Clock) -> DataFrame:
     """Funnel counts and distinct products touched, per customer, over events by T."""
-    evs = distinct_events(
-        known_customer(as_of(events, "event_time", clock)).select(
-            "event_id", "customer_id", "event_type", "product_id"
-        )
-    )
+    evs = known_customer(distinct_events(
+        as_of(events, "event_time", clock).select("event_id", "customer_id", "event_type", "product_id",
+                                                  "received_at")
+    ))
     counts = [
         F.count_if(F.col("event_type") == F.lit(t)).cast("bigint").alias(name)
         for name, t in FUNNEL_TYPES.items()

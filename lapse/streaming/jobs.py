@@ -34,8 +34,8 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     """Per customer and event date: funnel counts over distinct events (late events update their own date)."""
     counts = [F.count_if(F.col("event_type") == F.lit(t)).cast("bigint").alias(n) for n, t in FUNNEL_TYPES.items()]
     return (
-        events.dropDuplicates(["event_id"])
-        .where(F.col("customer_id").isNotNull())
+        events.where(F.col("customer_id").isNotNull())
+        .dropDuplicates(["event_id"])
         .groupBy("customer_id", F.to_date("event_time").alias("event_date"))
         .agg(*counts, F.count(F.lit(1)).cast("bigint").alias("all_events"))
     )

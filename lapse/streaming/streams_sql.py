@@ -7,8 +7,8 @@ FROM session_events ORDER BY event_id, received_at
 
 STREAMING_EVENT_FUNNEL_SQL = """
 WITH ev AS (
-    SELECT DISTINCT event_id, customer_id, event_time, event_type FROM session_events
-    WHERE customer_id IS NOT NULL
+    SELECT DISTINCT ON (event_id) event_id, customer_id, event_time, event_type FROM session_events
+    WHERE customer_id IS NOT NULL ORDER BY event_id, received_at
 )
 SELECT customer_id, event_time::DATE AS event_date,
        count(*) FILTER (WHERE event_type = 'product_view')::BIGINT AS product_views,
