@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.arrays import dot_literal, euclidean
+from lapse.session import materialize
 
 TARGET_BUCKET_ROWS = 4  # times k: average rows per bucket along the projection
 
@@ -85,7 +86,6 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "customer_id",
                        features: str = "features") -> DataFrame:
     """For each row, its ``k`` nearest other rows: (customer_id, rank, neighbour_id, distance)."""
-    spark = rows.sparkSession
     base = rows.select(F.col(key).alias("customer_id"), F.col(features).alias("_x"))
     m = base.count()
     if m < 2:
@@ -95,7 +95,7 @@ def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "
     proj = base.withColumn("_p", dot_literal(F.col("_x"), u))
     w = _bucket_width(proj, m, k)
     proj = proj.withColumn("_b", F.floor(F.col("_p") / F.lit(w)).cast("bigint"))
-    proj = proj.persist()
+    proj = materialize(proj)
     right = proj.select("_b", F.col("customer_id").alias("neighbour_id"), F.col("_x").alias("_y"))
 
     # Step 1: own and adjacent buckets.
@@ -109,7 +109,7 @@ def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "
         done = F.col("_found").isNotNull() & (F.col("_found") >= k) & (F.col("_r") < F.lit(w * (1 - 1e-9)))
     else:
         done = F.col("_found").isNotNull() & (F.col("_found") >= k)
-    status = status.withColumn("_done", done).persist()
+    status = materialize(status.withColumn("_done", done))
     certain = first.join(status.where("_done").select("customer_id"), "customer_id", "left_semi")
 
     # Step 3: exact band search for the remaining rows.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.hashing import hash_rank
@@ -18,10 +18,12 @@ def balanced_weights(df: DataFrame, label: str = LABEL, key: str = "customer_id"
     """weight = n / (k * n_label): both labels get equal total weight. Unlabelled rows drop out."""
     rows = labelled(df, label)
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n_label"))
-    totals = counts.agg(F.sum("_n_label").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    # One row per distinct label: a bounded table, broadcast.
-    per_label = counts.crossJoin(totals).select(
-        label, (F.col("_n") / (F.col("_k") * F.col("_n_label"))).cast("double").alias("weight")
+    # One row per distinct label: the totals are window sums over that tiny table, which is then broadcast.
+    everything = Window.partitionBy()
+    per_label = counts.select(
+        label,
+        (F.sum("_n_label").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("_n_label")))
+        .cast("double").alias("weight"),
     )
     return rows.join(F.broadcast(per_label), label, "inner").select(key, label, "weight", *[
         c for c in rows.columns if c not in (key, label)

@@ -274,20 +274,40 @@ def device_diversity(sessions: DataFrame, devices: DataFrame, clock: Clock) -> D
 # ---------------------------------------------------------------- click events
 
 def _earliest_present(col: str) -> F.Column:
-    """The value of ``col`` on the earliest-received copy that has one (NULL if no copy has)."""
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("received_at").alias("r"), F.col(col).alias("v"))))[
-        "v"].alias(col)
+    """``col`` on the earliest-received copy that has a value; ``min_by`` keeps this a hash aggregate."""
+    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("received_at"))).alias(col)
 
 
-def distinct_events(events: DataFrame, cols=("customer_id", "event_type", "product_id")) -> DataFrame:
-    """One row per event_id.
+# Event types the funnel distinguishes, coded 1..4; any other non-NULL type is 0.
+_TYPE_CODES = {t: i + 1 for i, t in enumerate(FUNNEL_TYPES.values())}
+_CODE_BITS = 8
+
+
+def _earliest_type_code() -> F.Column:
+    """Code of the event type on the earliest-received copy that has one.
+
+    The code is packed under the arrival time into one long, so the earliest
+    copy wins a plain ``min`` (a fixed-width, hash-aggregated buffer).
+    """
+    code = F.lit(0)
+    for t, c in _TYPE_CODES.items():
+        code = F.when(F.col("event_type") == F.lit(t), F.lit(c)).otherwise(code)
+    arrival = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                               F.col("received_at"))
+    packed = F.when(F.col("event_type").isNotNull(), arrival * _CODE_BITS + code)
+    return F.pmod(F.min(packed), F.lit(_CODE_BITS)).cast("int").alias("_type_code")
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per event_id: customer_id, product_id and the funnel code of its type.
 
     A redelivered copy normally repeats its event exactly; when copies
     disagree (one copy lost its customer or type), each field takes its
     earliest non-NULL value by arrival time. The rule depends only on the
     rows, never on their order or partitioning.
     """
-    return events.groupBy("event_id").agg(*[_earliest_present(c) for c in cols])
+    return events.groupBy("event_id").agg(
+        _earliest_present("customer_id"), _earliest_present("product_id"), _earliest_type_code())
 
 
 def event_funnel(events: DataFrame, clock: Clock) -> DataFrame:
@@ -297,7 +317,7 @@ def event_funnel(events: DataFrame, clock: Clock) -> DataFrame:
                                                   "received_at")
     ))
     counts = [
-        F.count_if(F.col("event_type") == F.lit(t)).cast("bigint").alias(name)
+        F.count_if(F.col("_type_code") == F.lit(_TYPE_CODES[t])).cast("bigint").alias(name)
         for name, t in FUNNEL_TYPES.items()
     ]
     return evs.groupBy("customer_id").agg(
