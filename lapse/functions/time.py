@@ -15,8 +15,23 @@ def ts_literal(value: dt.datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, read off its wall-clock fields.
+
+    ``timestamp_diff`` and casts to TIMESTAMP go through the session time
+    zone; this stays zone-free, so day counts never shift across a DST change.
+    """
+    seconds = F.extract(F.lit("SECOND"), ts)  # seconds with their microsecond fraction
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(MICROS_PER_DAY)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

@@ -9,6 +9,8 @@ lazy DataFrame (nothing is collected), using the documented defaults:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from lapse.plans import features as fe
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
 from lapse.plans import trends as tr
+from lapse.session import scratch_path
 from lapse.sources import sql_file
 from lapse.sources.tables import Tables, load_tables
 
@@ -128,22 +131,36 @@ def funnel_rates(spark: SparkSession, path: str) -> DataFrame:
     return fe.funnel_rates(tables.events, clock)
 
 
-def churn_feature_table(spark: SparkSession, path: str) -> DataFrame:
+def _snapshot_root(spark: SparkSession, path: str, kind: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return scratch_path(spark, kind, digest)
+
+
+def churn_feature_table(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Daily build: resolve T once, write the table under its cutoff date (only once complete), return it."""
     tables, clock = _open(spark, path)
-    return ft.build_feature_table(tables, clock)
+    root = output or _snapshot_root(spark, path, "feature_table")
+    target = ft.write_snapshot(ft.build_feature_table(tables, clock), root, clock.cutoff)
+    return spark.read.parquet(target)
 
 
-def feature_snapshot_at_cutoff(spark: SparkSession, path: str, cutoff_at: dt.datetime = BACKFILL_CUTOFF) -> DataFrame:
+def feature_snapshot_at_cutoff(spark: SparkSession, path: str, cutoff_at: dt.datetime = BACKFILL_CUTOFF,
+                               output: str | None = None) -> DataFrame:
+    """Backfill: the same table at a given cutoff, replacing only that cutoff's snapshot."""
     tables = load_tables(spark, path)
-    return ft.feature_snapshot_at_cutoff(tables, cutoff_at)
+    root = output or _snapshot_root(spark, path, "feature_snapshots")
+    target = ft.write_snapshot(ft.feature_snapshot_at_cutoff(tables, cutoff_at), root, cutoff_at)
+    return spark.read.parquet(target)
 
 
 def return_rates(spark: SparkSession, path: str) -> DataFrame:
-    return churn_feature_table(spark, path).select("customer_id", "return_order_rate", "refund_rate")
+    tables, clock = _open(spark, path)
+    return ft.build_feature_table(tables, clock).select("customer_id", "return_order_rate", "refund_rate")
 
 
 def history_defaults(spark: SparkSession, path: str) -> DataFrame:
-    return churn_feature_table(spark, path).select("customer_id", "has_return_history", "device_types_used")
+    tables, clock = _open(spark, path)
+    return ft.build_feature_table(tables, clock).select("customer_id", "has_return_history", "device_types_used")
 
 
 # ---------------------------------------------------------------- trends and segments

@@ -24,6 +24,7 @@ from lapse.plans.features import (
     return_rate_columns,
 )
 from lapse.plans.snapshot import Clock, label_expr, load_clock
+from lapse.sources.sinks import replace_path
 from lapse.sources.tables import Tables
 
 FEATURE_COLUMNS = [
@@ -107,11 +108,8 @@ def write_snapshot(df: DataFrame, root: str, cutoff: dt.datetime) -> str:
     in by a rename after the write has succeeded, so readers never see a
     partial snapshot and other dates are untouched.
     """
-    spark = df.sparkSession
     target = os.path.join(root, f"cutoff={cutoff:%Y-%m-%d}")
     staging = os.path.join(root, f"_staging-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(staging)
-    from lapse.sources.sinks import replace_path
-
-    replace_path(spark, staging, target)
+    replace_path(df.sparkSession, staging, target)
     return target

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.ratios import safe_ratio
-from lapse.functions.time import elapsed_days, elapsed_seconds
+from lapse.functions.time import elapsed_days, elapsed_seconds, epoch_micros
 from lapse.plans.snapshot import FAILED, Clock, as_of, is_paid
 from lapse.sources.tables import Tables
 
@@ -292,8 +292,7 @@ def _earliest_type_code() -> F.Column:
     code = F.lit(0)
     for t, c in _TYPE_CODES.items():
         code = F.when(F.col("event_type") == F.lit(t), F.lit(c)).otherwise(code)
-    arrival = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("received_at"))
+    arrival = epoch_micros(F.col("received_at"))
     packed = F.when(F.col("event_type").isNotNull(), arrival * _CODE_BITS + code)
     return F.pmod(F.min(packed), F.lit(_CODE_BITS)).cast("int").alias("_type_code")
 

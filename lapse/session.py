@@ -39,12 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor must see the same path, so the setting has to come from the
     session. The reliable RDD checkpoint directory is pointed at it as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root and sc.getCheckpointDir():
+        # The session names only the RDD checkpoint folder; use the shared folder that holds it.
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
