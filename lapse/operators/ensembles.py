@@ -23,15 +23,40 @@ from lapse.session import materialize
 from lapse.sources.sinks import read_text, write_text
 
 LABEL = "churn_label"
-PARALLEL_FITS = 4
+PARALLEL_FITS = None  # default: derived from the cluster's parallelism
 
 
-def _fit_many(jobs: list[tuple], parallel: int) -> list[FittedLearner]:
+# Relative fit cost, used only to start the slowest fits first.
+_COST = {"boosted_trees": 5, "random_forest": 4, "logistic": 3, "decision_tree": 2, "gaussian_nb": 1}
+
+
+def _parallel(requested: int | None) -> int:
+    """How many independent fits to run as concurrent jobs.
+
+    Each fit is itself distributed; running a few at once hides the
+    per-job scheduling latency of the many short jobs tree learners issue.
+    """
+    if requested is not None:
+        return max(1, requested)
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    cores = active.sparkContext.defaultParallelism if active is not None else 4
+    return max(2, min(8, cores))
+
+
+def _fit_many(jobs: list[tuple], parallel: int | None) -> list[FittedLearner]:
     """Fit (name, frame, seed) triples, several at a time as concurrent Spark jobs."""
+    parallel = _parallel(parallel)
     if parallel <= 1:
         return [fit_learner(n, d, s) for n, d, s in jobs]
+    # Longest fits first, so the slowest learners do not start last and leave the pool idle.
+    order = sorted(range(len(jobs)), key=lambda i: _COST.get(jobs[i][0], 0), reverse=True)
+    results: list = [None] * len(jobs)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(lambda j: fit_learner(*j), jobs))
+        for i, fitted in zip(order, pool.map(lambda i: fit_learner(*jobs[i]), order)):
+            results[i] = fitted
+    return results
 
 
 def prob_col(name: str) -> str:
@@ -80,17 +105,17 @@ class StackedModel:
         return cls(base, FittedLearner.load(spark, os.path.join(path, "meta")))
 
 
-def fit_base(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int = PARALLEL_FITS) -> dict[str, FittedLearner]:
+def fit_base(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int | None = PARALLEL_FITS) -> dict[str, FittedLearner]:
     fitted = _fit_many([(n, train, seed) for n in learners], parallel)
     return dict(zip(learners, fitted))
 
 
-def fit_voting(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int = PARALLEL_FITS) -> VotingModel:
+def fit_voting(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int | None = PARALLEL_FITS) -> VotingModel:
     return VotingModel(fit_base(materialize(train.select("features", LABEL)), learners, seed, parallel))
 
 
 def out_of_fold(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARNERS, key: str = "row_id",
-                parallel: int = PARALLEL_FITS) -> DataFrame:
+                parallel: int | None = PARALLEL_FITS) -> DataFrame:
     """(key, churn_label, fold, p_<learner>...) where each probability comes from a model that never saw the row."""
     assigned = materialize(stratified_folds(train.select(key, LABEL, "features"), folds, seed, LABEL, key))
     jobs = [(n, assigned.where(F.col("fold") != k), seed) for k in range(folds) for n in learners]
@@ -106,7 +131,7 @@ def out_of_fold(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARN
 
 
 def fit_stacked(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARNERS, key: str = "row_id",
-                parallel: int = PARALLEL_FITS) -> tuple[StackedModel, DataFrame]:
+                parallel: int | None = PARALLEL_FITS) -> tuple[StackedModel, DataFrame]:
     """Fit the stack on ``train`` (key, churn_label, features); returns the model and its out-of-fold table."""
     rows = materialize(train.select(key, LABEL, "features"))
     oof = materialize(out_of_fold(rows, folds, seed, learners, key, parallel))

@@ -43,6 +43,8 @@ LEARNERS = ("logistic", "decision_tree", "gaussian_nb", "random_forest", "booste
 WEIGHTED = {"logistic", "decision_tree", "random_forest"}
 MAX_DEPTH = 30  # the deepest tree Spark grows
 TREE_BINS = 128
+# Deep trees: remember each row's node between passes and grow more nodes per pass (fewer passes).
+DEEP_TREE = dict(cacheNodeIds=True, maxMemoryInMB=1024)
 
 _MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
@@ -58,16 +60,16 @@ def _estimator(name: str, seed: int, n_weight: float, features_col: str, label:
     common = dict(featuresCol=features_col, labelCol=label)
     if name == "logistic":
         return LogisticRegression(regParam=1.0 / n_weight, elasticNetParam=0.0, standardization=False,
-                                  fitIntercept=True, maxIter=1000, tol=1e-12, weightCol=weight_col, **common)
+                                  fitIntercept=True, maxIter=1000, tol=1e-10, weightCol=weight_col, **common)
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=MAX_DEPTH, maxBins=TREE_BINS, minInstancesPerNode=1,
-                                      impurity="gini", seed=seed, weightCol=weight_col, **common)
+                                      impurity="gini", seed=seed, weightCol=weight_col, **DEEP_TREE, **common)
     if name == "gaussian_nb":
         return NaiveBayes(modelType="gaussian", **common)
     if name == "random_forest":
         return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=TREE_BINS,
                                       featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-                                      impurity="gini", seed=seed, weightCol=weight_col, **common)
+                                      impurity="gini", seed=seed, weightCol=weight_col, **DEEP_TREE, **common)
     if name == "boosted_trees":
         return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, lossType="logistic", maxBins=TREE_BINS,
                              seed=seed, **common)

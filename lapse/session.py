@@ -61,7 +61,8 @@ def scratch_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 200_000  # about 128 MB of feature vectors
+MIN_ROWS_PER_PARTITION = 1_000
 
 
 def materialize(df):
@@ -69,12 +70,14 @@ def materialize(df):
 
     Iterative work (model fits, repeated scoring) then restarts from the
     written data when an executor is lost, instead of recomputing the whole
-    feature plan. Small results are read back through fewer partitions
-    (about ``ROWS_PER_PARTITION`` rows each), which keeps the many short jobs
-    of iterative fits from being dominated by task overhead.
+    feature plan. The result is read back through as many partitions as the
+    cores can use, but no partition smaller than ``MIN_ROWS_PER_PARTITION``
+    rows, so the many short jobs of iterative fits are not dominated by task
+    overhead; large results keep partitions of about ``ROWS_PER_PARTITION``.
     """
     checkpoint_root(df.sparkSession)
     done = df.checkpoint(eager=True)
     rows = done.count()
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(-(-rows // ROWS_PER_PARTITION), min(cores, -(-rows // MIN_ROWS_PER_PARTITION)), 1)
     return done.coalesce(wanted) if wanted < done.rdd.getNumPartitions() else done
