@@ -115,3 +115,24 @@ def test_history_after_cutoff_changes_only_the_label(spark):
     cols = [c for c in base.columns if c != "churn_label"]
     assert sorted(map(tuple, base.select(cols).collect())) == sorted(map(tuple, again.select(cols).collect()))
     assert again.where(F.col("customer_id") == 3).first()["churn_label"] == 0
+
+
+def test_saved_preparation_encodes_unseen_levels_as_zeros(spark):
+    """Scoring rows with an unseen country, odd spellings and NULL flags uses only the saved state."""
+    from pyspark.sql import functions as F
+
+    _, _, ft = _table(spark)
+    prep = pr.fit_preparation(ft)
+    again = pr.Preparation.from_json(prep.to_json())
+    odd = ft.where(F.col("customer_id") == 1).select(
+        *[F.lit("ZZ").alias(c) if c == "country" else
+          F.lit(" organic").alias(c) if c == "acquisition_channel" else
+          F.lit(None).cast("boolean").alias(c) if c in ("is_email_verified", "marketing_opt_in") else
+          F.lit(None).cast(ft.schema[c].dataType).alias(c) if c == "avg_session_duration" else F.col(c)
+          for c in ft.columns])
+    row = pr.design_matrix(odd, again).first()
+    vec = dict(zip(again.feature_names, row["features"]))
+    assert vec["country_US"] == 0 and vec["acquisition_channel_organic"] == 0
+    assert vec["avg_session_duration"] == 900  # the saved median, not a recomputed one
+    assert vec["is_email_verified"] == 0 and vec["marketing_opt_in"] == 0
+    assert len(row["features"]) == len(again.feature_names)
