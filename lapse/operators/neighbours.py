@@ -83,14 +83,8 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "customer_id",
-                       features: str = "features") -> DataFrame:
-    """For each row, its ``k`` nearest other rows: (customer_id, rank, neighbour_id, distance)."""
-    base = rows.select(F.col(key).alias("customer_id"), F.col(features).alias("_x"))
-    m = base.count()
-    if m < 2:
-        raise TooFewRows(f"need at least two rows to find neighbours, found {m}")
-    k = min(k, m - 1)
+def _search(base: DataFrame, m: int, k: int, exact: bool) -> DataFrame:
+    """Bucketed k-nearest search among rows (customer_id, _x) with pairwise distinct vectors."""
     u = _direction(base.withColumnRenamed("_x", "f"), "f")
     proj = base.withColumn("_p", dot_literal(F.col("_x"), u))
     w = _bucket_width(proj, m, k)
@@ -122,5 +116,79 @@ def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "
         F.least(F.lit(b_max), F.floor((F.col("_p") + F.col("_r") * slack) / F.lit(w)) + 1))
     band = pending.select("customer_id", "_x", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("_b"))
     second = _top_k(_pairs(band, right), k)
-    result = certain.unionByName(second)
-    return result
+    return certain.unionByName(second)
+
+
+SALTS = 256  # splits of one feature vector shared by very many rows
+
+
+def _identical_vectors(base: DataFrame, k: int) -> DataFrame:
+    """One row per distinct vector: its row count and its k + 1 smallest ids.
+
+    Rows sharing a vector are ranked inside salted parts of the group, so even
+    a vector shared by a third of all rows is handled by many tasks.
+    """
+    salted = base.withColumn("_s", F.pmod(F.xxhash64("customer_id"), F.lit(SALTS)))
+    in_part = Window.partitionBy("_x", "_s").orderBy("customer_id")
+    parts = (
+        salted.withColumn("_r", F.row_number().over(in_part))
+        .groupBy("_x", "_s")
+        .agg(F.count(F.lit(1)).alias("_n"),
+             F.collect_list(F.when(F.col("_r") <= k + 1, F.col("customer_id"))).alias("_part_ids"))
+    )
+    return (
+        parts.groupBy("_x")
+        .agg(F.sum("_n").alias("_g"),
+             F.slice(F.array_sort(F.flatten(F.collect_list("_part_ids"))), 1, k + 1).alias("_ids"))
+        .withColumn("_vid", F.element_at("_ids", 1))
+    )
+
+
+def nearest_neighbours(rows: DataFrame, k: int, exact: bool = True, key: str = "customer_id",
+                       features: str = "features") -> DataFrame:
+    """For each row, its ``k`` nearest other rows: (customer_id, rank, neighbour_id, distance).
+
+    Identical vectors are collapsed first: rows sharing a vector are each
+    other's neighbours at distance 0 (smallest ids first), and only rows
+    whose vector is shared by k rows or fewer look further, through a search
+    among distinct vectors. A vector held by millions of rows thus never
+    enters the pairwise stage more than once.
+    """
+    base = rows.select(F.col(key).alias("customer_id"), F.col(features).alias("_x"))
+    m = base.count()
+    if m < 2:
+        raise TooFewRows(f"need at least two rows to find neighbours, found {m}")
+    k = min(k, m - 1)
+    groups = materialize(_identical_vectors(base, k))
+    d = groups.count()
+    pair = F.struct(F.col("distance"), F.col("neighbour_id"))
+
+    # Distance-0 neighbours: the group's smallest ids other than the row itself.
+    members = base.join(groups.select("_x", "_vid", "_g", "_ids"), "_x", "inner").select(
+        "customer_id", "_vid", "_g",
+        F.slice(F.filter("_ids", lambda i: i != F.col("customer_id")), 1, k).alias("_own"))
+    own = F.transform("_own", lambda i: F.struct(F.lit(0.0).alias("distance"), i.alias("neighbour_id")))
+
+    small = groups.where(F.col("_g") <= k)
+    if d > 1 and small.limit(1).count() > 0:
+        vectors = groups.select(F.col("_vid").alias("customer_id"), "_x")
+        near = _search(vectors, d, min(k, d - 1), exact).join(
+            small.select(F.col("_vid").alias("customer_id")), "customer_id", "left_semi")
+        # Expand each neighbouring vector into its (at most k + 1 smallest) row ids.
+        ids = groups.select(F.col("_vid").alias("_nvid"), "_ids")
+        outside = (
+            near.join(ids, near["neighbour_id"] == ids["_nvid"], "inner")
+            .select(F.col("customer_id").alias("_vid"), "distance", F.explode("_ids").alias("neighbour_id"))
+            .withColumn("_o", F.row_number().over(
+                Window.partitionBy("_vid").orderBy("distance", "neighbour_id")))
+            .where(F.col("_o") <= k)
+            .groupBy("_vid").agg(F.array_sort(F.collect_list(pair)).alias("_out"))
+        )
+        members = members.join(outside, "_vid", "left")
+        merged = F.slice(F.concat(own, F.coalesce(F.col("_out"), F.array().cast(
+            "array<struct<distance:double,neighbour_id:bigint>>"))), 1, k)
+    else:
+        merged = own
+    return members.select("customer_id", F.posexplode(merged).alias("_pos", "_n")).select(
+        "customer_id", (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_n.neighbour_id").alias("neighbour_id"), F.col("_n.distance").alias("distance"))

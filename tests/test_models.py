@@ -157,3 +157,28 @@ def test_metrics_fixture(spark):
     assert cells == {(1, 1): 2, (0, 1): 1, (1, 0): 1, (0, 0): 1}
     flipped = df.withColumn("churn_probability", -F.col("churn_probability"))
     assert abs(me.exact_auc(flipped).first()["auc"] - 0.25) < 1e-12
+
+
+def test_neighbours_with_a_hot_vector(spark):
+    """A third of the rows share one vector (made-up rows); results still equal brute force."""
+    rng = np.random.default_rng(11)
+    pts = rng.normal(size=(90, 3))
+    pts[:30] = pts[0]
+    pts[40:42] = pts[40]
+    rows = [(int(1000 - i), [float(v) for v in p]) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "customer_id bigint, features array<double>")
+    ids = np.array([r[0] for r in rows])
+    for exact in (True, False):
+        got = nearest_neighbours(df, 5, exact=exact).collect()
+        by = {}
+        for r in got:
+            by.setdefault(r["customer_id"], []).append((r["rank"], r["neighbour_id"], r["distance"]))
+        assert len(by) == 90 and all(len(v) == 5 for v in by.values())
+        if not exact:
+            continue
+        for i, p in enumerate(pts):
+            d = np.sqrt(((pts - p) ** 2).sum(axis=1))
+            order = sorted((d[j], ids[j]) for j in range(len(pts)) if j != i)[:5]
+            mine = sorted(by[ids[i]])
+            assert [n for _, n, _ in mine] == [j for _, j in order], i
+            assert np.allclose([x for _, _, x in mine], [x for x, _ in order])
