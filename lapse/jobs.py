@@ -197,3 +197,11 @@ def churn_rate_by_segment(spark: SparkSession, path: str) -> DataFrame:
 def run_sql_file(spark: SparkSession, path: str, sql_path: str | None = None) -> DataFrame:
     """Evaluate a SQL file over the registered source tables (the bundled monthly revenue report by default)."""
     return sql_file.run_sql_file(spark, path, sql_path or sql_file.EXAMPLE_SQL)
+
+
+def signup_cohort_churn(spark: SparkSession, path: str) -> DataFrame:
+    """Churn rate by signup month over labelled cohort customers."""
+    tables, clock = _open(spark, path)
+    cohort = sn.churn_cohort(tables.customers, tables.orders, clock)
+    labels = sn.churn_labels(tables.customers, tables.orders, clock)
+    return sg.signup_cohort_churn(cohort.join(labels, "customer_id"))

@@ -369,3 +369,8 @@ def streaming_order_activity(spark: SparkSession, path: str) -> DataFrame:
 
 def streaming_session_activity(spark: SparkSession, path: str) -> DataFrame:
     return _stream(spark, path, "streaming_session_activity")
+
+
+def risk_calibration(spark: SparkSession, path: str) -> DataFrame:
+    """Calibration of the stacked model on the holdout: predicted against observed churn per probability decile."""
+    return me.calibration_table(holdout_scores(spark, path))

@@ -134,3 +134,16 @@ def model_summary_schema() -> T.StructType:
         T.StructField("fit_seconds", T.DoubleType()),
         T.StructField("is_best", T.IntegerType()),
     ])
+
+
+def calibration_table(scored: DataFrame, bins: int = 10, label: str = "churn_label",
+                      score: str = "churn_probability") -> DataFrame:
+    """Per probability bin: rows, mean predicted probability and the observed churn rate."""
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.where(F.col(label).isNotNull())
+        .groupBy(b.alias("bin"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
+             F.avg(score).alias("mean_probability"),
+             F.avg(F.col(label).cast("double")).alias("observed_churn_rate"))
+    )

@@ -96,3 +96,11 @@ UNION ALL
 SELECT 'country', country, count(*)::BIGINT, sum(churn_label)::BIGINT, sum(churn_label) / count(*)::DOUBLE
 FROM lab GROUP BY country
 """
+
+SIGNUP_COHORT_CHURN_SQL = COHORT_CTE + """
+SELECT date_trunc('month', c.customer_created_at) AS signup_month, count(*)::BIGINT AS customers,
+       sum(l.churn_label)::BIGINT AS churned, sum(l.churn_label) / count(*)::DOUBLE AS churn_rate
+FROM cohort c JOIN labels l USING (customer_id)
+WHERE l.churn_label IS NOT NULL
+GROUP BY 1
+"""

@@ -24,6 +24,7 @@ CASES = {
     "rfm_snapshot": (jobs.rfm_snapshot, S.RFM_SNAPSHOT_SQL),
     "class_balance": (jobs.class_balance, S.CLASS_BALANCE_SQL),
     "churn_rate_by_segment": (jobs.churn_rate_by_segment, S.CHURN_RATE_BY_SEGMENT_SQL),
+    "signup_cohort_churn": (jobs.signup_cohort_churn, S.SIGNUP_COHORT_CHURN_SQL),
     "order_summary": (jobs.order_summary, FS.ORDER_SUMMARY_SQL),
     "order_gap": (jobs.order_gap, FS.ORDER_GAP_SQL),
     "payment_summary": (jobs.payment_summary, FS.PAYMENT_SUMMARY_SQL),

@@ -182,3 +182,12 @@ def test_neighbours_with_a_hot_vector(spark):
             mine = sorted(by[ids[i]])
             assert [n for _, n, _ in mine] == [j for _, j in order], i
             assert np.allclose([x for _, _, x in mine], [x for x, _ in order])
+
+
+def test_calibration_table(spark):
+    rows = [(1, 0.95), (0, 0.91), (1, 0.15), (0, 0.12), (0, 0.05), (1, 1.0)]
+    df = spark.createDataFrame(rows, "churn_label int, churn_probability double")
+    got = {r["bin"]: r for r in me.calibration_table(df).collect()}
+    assert set(got) == {0, 1, 9}
+    assert got[9]["customers"] == 3 and abs(got[9]["observed_churn_rate"] - 2 / 3) < 1e-12
+    assert abs(got[1]["mean_probability"] - 0.135) < 1e-12
