@@ -18,45 +18,42 @@ def _middle_ranks(n: int) -> tuple[int, int]:
     return ((n + 1) // 2, (n + 1) // 2) if n % 2 else (n // 2, n // 2 + 1)
 
 
+def _bracket_counts(df: DataFrame, c: str, lo: float, hi: float) -> tuple[int, int]:
+    x = F.col(c).cast("double")
+    row = df.agg(F.count_if(x < F.lit(lo)).alias("b"), F.count_if(x <= F.lit(hi)).alias("u")).first()
+    return row["b"], row["u"]
+
+
 def exact_medians(df: DataFrame, cols: list[str], accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
-    """Exact median of each column over its non-NULL values; None for a column with none."""
+    """Exact median of each column over its non-NULL values; None for a column with none.
+
+    The sketch's rank error is at most count / accuracy, so a bracket of
+    2 / accuracy around the middle almost always holds the middle ranks; if a
+    check shows it does not, the bracket is widened tenfold and checked again.
+    """
+    out: dict[str, float | None] = {c: None for c in cols}
     if not cols:
-        return {}
-    band = 2.0 / accuracy
-    qs = [max(0.0, 0.5 - band), min(1.0, 0.5 + band)]
-    first = df.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(f"q_{i}") for i, c in enumerate(cols)],
-    ).first()
-    bounds = {}
+        return out
+    counts = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
     for i, c in enumerate(cols):
-        n = first[f"n_{i}"]
+        n = counts[f"n_{i}"]
         if n == 0:
-            bounds[c] = None
-        else:
-            lo, hi = first[f"q_{i}"]
-            bounds[c] = (n, lo, hi)
-    live = [c for c in cols if bounds[c] is not None]
-    if not live:
-        return {c: None for c in cols}
-    # Check that each bracket really holds the middle ranks; widen to the whole column if not.
-    checks = df.agg(
-        *[F.count_if(F.col(c).cast("double") < F.lit(bounds[c][1])).alias(f"b_{i}") for i, c in enumerate(live)],
-        *[F.count_if(F.col(c).cast("double") <= F.lit(bounds[c][2])).alias(f"u_{i}") for i, c in enumerate(live)],
-    ).first()
-    out: dict[str, float | None] = {c: None for c in cols}
-    for i, c in enumerate(live):
-        n, lo, hi = bounds[c]
+            continue
         r1, r2 = _middle_ranks(n)
-        below, upto = checks[f"b_{i}"], checks[f"u_{i}"]
         x = F.col(c).cast("double")
-        if below < r1 and upto >= r2:
-            inside = df.where((x >= lo) & (x <= hi))
-        else:
-            below, inside = 0, df.where(x.isNotNull())
-        counts = inside.groupBy(x.alias("v")).count().orderBy("v").collect()
+        band = 2.0 / accuracy
+        while True:
+            qs = [max(0.0, 0.5 - band), min(1.0, 0.5 + band)]
+            lo, hi = df.agg(F.percentile_approx(x, qs, accuracy)).first()[0]
+            below, upto = _bracket_counts(df, c, lo, hi)
+            if below < r1 and upto >= r2:
+                break
+            if band >= 0.5:
+                raise RuntimeError(f"median bracket of {c} does not hold the middle ranks")
+            band = min(0.5, band * 10)
+        inside = df.where((x >= lo) & (x <= hi)).groupBy(x.alias("v")).count().orderBy("v").collect()
         seen, v1, v2 = below, None, None
-        for row in counts:
+        for row in inside:
             seen_next = seen + row["count"]
             if v1 is None and seen_next >= r1:
                 v1 = row["v"]
