@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lapse import model_jobs as mj
 from lapse.operators import explain as ex
-from lapse.operators import learners as le
 
 
 @pytest.fixture(scope="module")
