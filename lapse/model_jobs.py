@@ -236,14 +236,14 @@ def churn_model_training(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, path: str, model_path: str | None = None,
-                  force_retrain: bool = False) -> cm.ChurnModel:
+                  force_retrain: bool = False, scale: bool = False) -> cm.ChurnModel:
     model_path = model_path or default_model_path(spark, path)
     if not force_retrain:
         try:
             return cm.ChurnModel.load(spark, model_path)
         except cm.NoSavedModel:
             pass
-    result = cm.train_churn_model(features(spark, path))
+    result = cm.train_churn_model(features(spark, path), scale=scale)
     result.model.save(spark, model_path)
     return result.model
 
@@ -255,13 +255,14 @@ def score_cohort(spark: SparkSession, path: str, model: cm.ChurnModel,
 
 
 def daily_churn_scoring(spark: SparkSession, path: str, force_retrain: bool = False,
-                        output: str | None = None, table: str = "churn_risk_list") -> DataFrame:
+                        output: str | None = None, table: str = "churn_risk_list",
+                        scale: bool = False) -> DataFrame:
     """Build features, load or train the model, score and rank the cohort, write CSV and publish.
 
     The ranked list is written once to the shared folder; the CSV and the
     published table are then produced from that written result.
     """
-    model = load_or_train(spark, path, force_retrain=force_retrain)
+    model = load_or_train(spark, path, force_retrain=force_retrain, scale=scale)
     ranked = cm.rank_by_risk(score_cohort(spark, path, model))
     out = output or scratch_path(spark, "daily", _digest(path))
     result = materialize(ranked)

@@ -72,12 +72,21 @@ def base_probabilities(df: DataFrame, base: dict[str, FittedLearner], features:
 
 @dataclass
 class VotingModel:
+    """Soft voting averages the base probabilities; hard voting gives the share of learners voting churn."""
+
     base: dict[str, FittedLearner]
+    mode: str = "soft"
 
     def predict(self, df: DataFrame, out_col: str = "churn_probability", features: str = "features") -> DataFrame:
         scored = base_probabilities(df, self.base, features)
-        mean = sum((F.col(prob_col(n)) for n in self.base), F.lit(0.0)) / F.lit(float(len(self.base)))
-        return scored.withColumn(out_col, mean)
+        if self.mode == "hard":
+            votes = [(F.col(prob_col(n)) > 0.5).cast("double") for n in self.base]
+        elif self.mode == "soft":
+            votes = [F.col(prob_col(n)) for n in self.base]
+        else:
+            raise ValueError(f"unknown voting mode {self.mode}")
+        mean = sum(votes, F.lit(0.0)) / F.lit(float(len(self.base)))
+        return scored.withColumn(out_col, mean).drop(*[prob_col(n) for n in self.base])
 
 
 @dataclass
@@ -110,8 +119,9 @@ def fit_base(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int
     return dict(zip(learners, fitted))
 
 
-def fit_voting(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int | None = PARALLEL_FITS) -> VotingModel:
-    return VotingModel(fit_base(materialize(train.select("features", LABEL)), learners, seed, parallel))
+def fit_voting(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: int | None = PARALLEL_FITS,
+               mode: str = "soft") -> VotingModel:
+    return VotingModel(fit_base(materialize(train.select("features", LABEL)), learners, seed, parallel), mode)
 
 
 def out_of_fold(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARNERS, key: str = "row_id",

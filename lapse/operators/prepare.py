@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapse.functions.arrays import standardize_array
 from lapse.operators.stats import approx_medians, column_maxima, exact_medians, means_and_deviations
 
 # Indicator columns, in model order, and the feature each one flags.
@@ -59,6 +60,9 @@ class Preparation:
     levels: dict[str, list[str]] = field(default_factory=dict)
     split_booleans: dict[str, bool] = field(default_factory=dict)
     feature_names: list[str] = field(default_factory=list)
+    # Optional z-scaling of the whole vector (population deviation); empty means unscaled.
+    scale_means: list[float] = field(default_factory=list)
+    scale_sds: list[float] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)
@@ -243,4 +247,17 @@ def feature_vector(prep: Preparation) -> Column:
 
 def design_matrix(features: DataFrame, prep: Preparation) -> DataFrame:
     """(customer_id, features array<double>, churn_label) with the label kept, NULL included."""
-    return features.select("customer_id", feature_vector(prep).alias("features"), "churn_label")
+    vector = feature_vector(prep)
+    if prep.scale_means:
+        vector = standardize_array(vector, prep.scale_means, prep.scale_sds)
+    return features.select("customer_id", vector.alias("features"), "churn_label")
+
+
+def with_scaling(features: DataFrame, prep: Preparation) -> Preparation:
+    """A copy of ``prep`` that also standardises every feature with means and deviations of ``features``."""
+    unscaled = Preparation(prep.fill_values, prep.levels, prep.split_booleans, prep.feature_names)
+    rows = design_matrix(features, unscaled)
+    dim = len(prep.feature_names)
+    means, sds = means_and_deviations(rows.select(*[F.col("features")[i].alias(f"_e{i}") for i in range(dim)]),
+                                      [f"_e{i}" for i in range(dim)])
+    return Preparation(prep.fill_values, prep.levels, prep.split_booleans, prep.feature_names, means, sds)

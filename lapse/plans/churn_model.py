@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lapse.operators import ensembles as en
 from lapse.operators import learners as le
 from lapse.operators.metrics import churn_class_metrics, confusion_counts, exact_auc_value, with_risk_flag
-from lapse.operators.prepare import Preparation, design_matrix, fit_preparation
+from lapse.operators.prepare import Preparation, design_matrix, fit_preparation, with_scaling
 from lapse.operators.sampling import stratified_holdout
 from lapse.operators.smote import smote
 from lapse.session import materialize
@@ -80,10 +80,16 @@ class Training:
 
 
 def train_churn_model(features: DataFrame, seed: int = 42, k: int = 5, folds: int = 5,
-                      exact_neighbours: bool = True) -> Training:
-    """Prepare, oversample and fit the stack on the labelled rows of ``features``."""
+                      exact_neighbours: bool = True, scale: bool = False) -> Training:
+    """Prepare, oversample and fit the stack on the labelled rows of ``features``.
+
+    With ``scale`` every feature is also standardised (saved with the model), so
+    money columns do not dominate the neighbour distances of the oversampling.
+    """
     require_both_labels(features)
     prep = fit_preparation(features)
+    if scale:
+        prep = with_scaling(features, prep)
     rows = design_matrix(features, prep).where(F.col(LABEL).isNotNull())
     oversampled = materialize(smote(rows, k=k, seed=seed, exact=exact_neighbours))
     stack, oof = en.fit_stacked(oversampled, folds=folds, seed=seed)

@@ -164,3 +164,38 @@ def load_tables(spark: SparkSession, path: str, validate: bool = True) -> Tables
     if validate:
         tables.validate()
     return tables
+
+
+# Integer keys the database reads are split on, one range per table, so large tables load in parallel.
+JDBC_SPLIT_KEYS = {
+    "customers": "customer_id", "shop_orders": "order_id", "order_items": "order_id",
+    "product_variants": "variant_id", "products": "product_id", "sessions": "session_id",
+    "session_events": "event_id", "refunds": "order_id", "devices": "device_id",
+}
+
+
+def load_tables_jdbc(spark: SparkSession, url: str, properties: dict, schema: str | None = None,
+                     partitions: int = 64, validate: bool = True) -> Tables:
+    """Read the nine tables from a database over JDBC, each split into ``partitions`` key ranges.
+
+    The key bounds come from one ``min``/``max`` query per table; every range
+    is then read by its own task, so no single connection carries a whole
+    table. The JDBC driver jar must be on the cluster's class path.
+    """
+    frames = {}
+    for name in TABLE_NAMES:
+        qualified = f"{schema}.{name}" if schema else name
+        key = JDBC_SPLIT_KEYS[name]
+        bounds = spark.read.jdbc(
+            url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {qualified}) AS b", properties=properties
+        ).first()
+        if bounds is None or bounds["lo"] is None:
+            frames[name] = spark.read.jdbc(url, qualified, properties=properties)
+        else:
+            frames[name] = spark.read.jdbc(url, qualified, column=key, lowerBound=int(bounds["lo"]),
+                                           upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                                           properties=properties)
+    tables = Tables(spark, frames=frames)
+    if validate:
+        tables.validate()
+    return tables

@@ -136,3 +136,18 @@ def test_saved_preparation_encodes_unseen_levels_as_zeros(spark):
     assert vec["avg_session_duration"] == 900  # the saved median, not a recomputed one
     assert vec["is_email_verified"] == 0 and vec["marketing_opt_in"] == 0
     assert len(row["features"]) == len(again.feature_names)
+
+
+def test_scaling_is_saved_and_reused(spark):
+    """With scaling, the saved state standardises each feature to mean 0 over the fitting rows."""
+    from pyspark.sql import functions as F
+
+    _, _, ft = _table(spark)
+    prep = pr.with_scaling(ft, pr.fit_preparation(ft))
+    again = pr.Preparation.from_json(prep.to_json())
+    by_id = {r["customer_id"]: r["features"] for r in pr.design_matrix(ft, again).collect()}
+    for j in range(len(again.feature_names)):
+        col = [v[j] for v in by_id.values()]
+        assert abs(sum(col) / len(col)) < 1e-9
+    one = pr.design_matrix(ft.where(F.col("customer_id") == 1), again).first()["features"]
+    assert one == by_id[1]

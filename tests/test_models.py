@@ -191,3 +191,14 @@ def test_calibration_table(spark):
     assert set(got) == {0, 1, 9}
     assert got[9]["customers"] == 3 and abs(got[9]["observed_churn_rate"] - 2 / 3) < 1e-12
     assert abs(got[1]["mean_probability"] - 0.135) < 1e-12
+
+
+def test_hard_voting_is_the_share_of_churn_votes(spark, split):
+    train, test = split
+    base = {n: le.fit_learner(n, train) for n in ("gaussian_nb", "decision_tree", "logistic")}
+    hard = en.VotingModel(base, "hard").predict(test).select("customer_id", "churn_probability")
+    probs = en.base_probabilities(test, base)
+    want = probs.select("customer_id", sum(((F.col(f"p_{n}") > 0.5).cast("double") for n in base), F.lit(0.0))
+                        .alias("v"))
+    joined = hard.join(want, "customer_id").collect()
+    assert all(abs(r["churn_probability"] - r["v"] / 3) < 1e-12 for r in joined)
