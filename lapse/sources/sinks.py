@@ -13,14 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or object store) and the path as a JVM object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
 
 
@@ -30,7 +31,7 @@ def replace_path(spark: SparkSession, staging: str, target: str) -> None:
     The previous target is first renamed aside (a folder this call creates)
     and removed only after the new one is in place.
     """
-    fs, jtarget = _fs(spark, target)
+    fs, jtarget = filesystem(spark, target)
     jvm = spark.sparkContext._jvm
     jstaging = jvm.org.apache.hadoop.fs.Path(staging)
     parent = jtarget.getParent()
@@ -67,7 +68,7 @@ def publish_table(df: DataFrame, table: str, path: str) -> str:
     version = os.path.join(path, f"v-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(version)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM parquet.`{version}`")
-    fs, jroot = _fs(spark, path)
+    fs, jroot = filesystem(spark, path)
     pointer = os.path.join(path, "_CURRENT")
     tmp_pointer = f"{pointer}.{uuid.uuid4().hex[:8]}"
     out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tmp_pointer), True)
@@ -79,7 +80,7 @@ def publish_table(df: DataFrame, table: str, path: str) -> str:
 
 def published_version(spark: SparkSession, path: str) -> str | None:
     """The folder the published table currently points at, or None."""
-    fs, _ = _fs(spark, path)
+    fs, _ = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     pointer = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_CURRENT"))
     if not fs.exists(pointer):
@@ -100,7 +101,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (model metadata) through the cluster file system."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     parent = jpath.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -110,7 +111,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
     lines = []

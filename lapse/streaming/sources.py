@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.sources.sinks import _fs
+from lapse.sources.sinks import filesystem
 from lapse.sources.tables import SCHEMAS
 
 
@@ -19,7 +19,7 @@ def read_table_stream(spark: SparkSession, path: str, table: str, max_files_per_
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, jpath = _fs(spark, location)
+    fs, jpath = filesystem(spark, location)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return reader.option("pathGlobFilter", os.path.basename(location)).parquet(os.path.dirname(location))
     return reader.parquet(location)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.sources.sinks import _fs, path_exists, replace_path
+from lapse.sources.sinks import filesystem, path_exists, replace_path
 
 
 class KeyedTable:
@@ -50,7 +50,7 @@ class KeyedTable:
                 src = os.path.join(staging, f"bucket={b}")
                 if path_exists(self.spark, src):
                     replace_path(self.spark, src, os.path.join(self.data, f"bucket={b}"))
-            fs, jstaging = _fs(self.spark, staging)
+            fs, jstaging = filesystem(self.spark, staging)
             fs.delete(jstaging, True)
         finally:
             changed.unpersist()
