@@ -43,6 +43,15 @@ def lists(values: Iterable, lengths: Iterable[int], kind: pa.DataType) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
+def computed(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``df.select(*columns)``, with each column computed once for a row.
+
+    The optimiser copies a plain column's expression to wherever it is used, into loops over arrays and into
+    filters too. It doesn't do that across a generator, here one of a single row.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def kept(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the shared checkpoint folder, from where a lost task reads it again."""
     checkpoint_root(df.sparkSession)
@@ -52,7 +61,3 @@ def kept(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
-
-def lower_ascii(text: Column) -> Column:
-    """A-Z in lower case, everything else as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import bpe, packing, secrets
+from lapse.llm import bpe, near_duplicates, packing, quality_rules, repeats, secrets
 from lapse.llm.batches import read_table
 
 
@@ -28,3 +28,18 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secrets.listed(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes or more that occur elsewhere too."""
+    return repeats.digests(read_table(spark, sf_dir, "documents"))
+
+
+def rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurements, failed rules and the verdict of the current policy for every document."""
+    return quality_rules.judged(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their shingles of four words."""
+    return near_duplicates.grouped(read_table(spark, sf_dir, "documents"), size=4)

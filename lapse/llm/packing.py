@@ -115,7 +115,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
             raise ValueError(f"a piece of {longest} tokens fits into no sequence of {capacity}")
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
 
-    def fill(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
         return rows.drop(columns="packed_by").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
