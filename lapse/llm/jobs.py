@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import bpe, near_duplicates, packing, quality_rules, repeats, secrets
+from lapse.llm import (
+    bpe,
+    licenses,
+    near_duplicates,
+    packing,
+    perplexity,
+    quality_rules,
+    repeats,
+    secrets,
+    sharding,
+    vector_search,
+)
 from lapse.llm.batches import read_table
 
 
@@ -43,3 +54,24 @@ def rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their shingles of four words."""
     return near_duplicates.grouped(read_table(spark, sf_dir, "documents"), size=4)
+
+
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether it is usual for the language."""
+    trusted = read_table(spark, sf_dir, "labels").where("quality = 1")
+    return perplexity.judged(read_table(spark, sf_dir, "documents"), trusted)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best inner products among all vectors for one vector in 20, to measure approximate indexes against."""
+    return vector_search.nearest_of_sample(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A shard and a slot for every document, equal texts together where room allows."""
+    return sharding.assigned(read_table(spark, sf_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices and texts in every document."""
+    return licenses.found(read_table(spark, sf_dir, "documents"))
