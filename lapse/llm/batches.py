@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +63,29 @@ def kept(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
+
+
+#: Bits of a membership filter: 8 MB, whatever the number of members.
+FILTER_BITS = 1 << 26
+
+
+def may_contain(members: DataFrame, column: str) -> Callable[[str], Column]:
+    """A filter that passes every hash in ``members``, and few others while there are fewer members than bits.
+
+    It spares rows without a partner a shuffle before a join. The join still decides, so more members than bits
+    cost time but change nothing.
+    """
+    bit = F.pmod(column, F.lit(FILTER_BITS)) + 1
+    rows = members.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+    size = FILTER_BITS // 8
+    bits = np.zeros(size, np.uint8)
+    for part, values in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit"))).collect():
+        bits[(part - 1) * len(values) : part * len(values)] = np.frombuffer(values, np.uint8)
+    shared = members.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def passes(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() % FILTER_BITS
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return passes

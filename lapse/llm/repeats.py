@@ -22,10 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.batches import kept, texts_of
+from lapse.llm.batches import kept, lists, may_contain, texts_of
 
-#: Places of a text that are handled at a time, so that memory doesn't grow with its length.
+#: Places of a text that are handled at a time, so that memory hardly grows with its length.
 STEP = 1 << 17
+#: Contents of one anchor that are compared in one group.
+GROUP = 10_000
 
 
 @lru_cache(maxsize=2)
@@ -85,35 +87,92 @@ def segments(data: bytes, length: int = 400) -> list[tuple[int, int, int, int]]:
 
 
 def _sampled(texts: DataFrame, length: int) -> DataFrame:
-    schema = pa.schema([(c, pa.int64()) for c in ("doc", "anchor", "content", "lo", "hi")])
+    """The segments of each text, in one row of arrays."""
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                rows += [(doc, *segment) for segment in segments(text.as_py().encode(), length)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [[]] * 5, schema=schema)
+            found = [segments(text.as_py().encode(), length) for text in batch.column("text")]
+            sizes = [len(x) for x in found]
+            columns = list(zip(*(segment for of_text in found for segment in of_text))) or [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), *[lists(c, sizes, kind) for c, kind in zip(columns, kinds)]],
+                ["doc", "anchor", "content", "lo", "hi"],
+            )
 
-    return texts.mapInArrow(run, "doc bigint, anchor bigint, content bigint, lo bigint, hi bigint")
+    return texts.mapInArrow(run, "doc bigint, anchor array<bigint>, content array<bigint>, lo array<int>, hi array<int>")
 
 
 def _places(parts: DataFrame, length: int) -> DataFrame:
-    """Every place of the wanted ``parts`` of each ``text``, and a name for its string."""
-    schema = pa.schema([(c, pa.int64()) for c in ("doc", "place", "name", "anchor", "alone")])
+    """For the wanted ``parts`` of each ``text``, the names of the strings at all of a part's places.
+
+    An anchor with very many contents is split by name, so that equal names still meet and no group is large.
+    """
 
     def run(batches):
         for batch in batches:
             for doc, text, wanted in zip(*(batch.column(c) for c in ("doc", "text", "parts"))):
-                data = text.as_py().encode()
+                data, rows = np.frombuffer(text.as_py().encode(), np.uint8), []
                 for part in wanted.as_py():
-                    for lo in range(part["lo"], part["hi"] + 1, STEP):
-                        hi = min(part["hi"] + 1, lo + STEP)
-                        names = hashes(np.frombuffer(data, np.uint8, hi - lo + length - 1, lo), length, 0xC2B2AE3D27D4EB4F)
-                        columns = [np.full(hi - lo, doc.as_py()), np.arange(lo, hi), names.view(np.int64)]
-                        columns += [np.full(hi - lo, part["anchor"]), np.full(hi - lo, int(part["alone"]))]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=schema)
+                    names = hashes(data[part["lo"] : part["hi"] + length], length, 0xC2B2AE3D27D4EB4F).view(np.int64)
+                    splits = part["contents"] // GROUP + 1
+                    for split in range(splits):
+                        places = np.flatnonzero(names % splits == split) if splits > 1 else np.arange(len(names))
+                        if len(places):
+                            rows.append((doc.as_py(), part["anchor"], split, part["alone"], places + part["lo"], names[places]))
+                docs, anchors, split, alone, places, names = zip(*rows)
+                sizes = [len(x) for x in names]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs), pa.array(anchors), pa.array(split, pa.int32()), pa.array(alone)]
+                    + [lists(np.concatenate(places), sizes, pa.int32()), lists(np.concatenate(names), sizes, pa.int64())],
+                    ["doc", "anchor", "split", "alone", "places", "names"],
+                )
+
+    return parts.mapInArrow(
+        run, "doc bigint, anchor bigint, split int, alone boolean, places array<int>, names array<bigint>"
+    )
+
+
+def _shared_places(places: DataFrame) -> DataFrame:
+    """``doc``, ``lo`` and ``hi``: the first and last place in a part whose string is found elsewhere too.
 
-    return parts.mapInArrow(run, "doc bigint, place bigint, name bigint, anchor bigint, alone bigint")
+    All strings of a part overlap, so what they cover has no gap.
+    """
+
+    def extents(rows: pa.Table) -> pa.RecordBatch:
+        column = lambda name: rows[name].combine_chunks()
+        names, sizes = column("names"), np.diff(column("names").offsets.to_numpy())
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        anchors, names = rows["anchor"].to_numpy()[row], names.flatten().to_numpy()
+        order = np.lexsort((names, anchors))
+        same = (np.diff(names[order]) == 0) & (np.diff(anchors[order]) == 0)
+        twice = np.zeros(len(names), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        at = np.flatnonzero(twice & column("alone").to_numpy(zero_copy_only=False)[row])
+        places = column("places").flatten().to_numpy()[at]
+        first = np.flatnonzero(np.diff(row[at], prepend=-1))
+        last = np.append(first[1:], len(at))[: len(first)] - 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows["doc"].to_numpy()[row[at[first]]]), pa.array(places[first]), pa.array(places[last])], ["doc", "lo", "hi"]
+        )
+
+    def run(batches):
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(x.num_rows for x in waiting) < GROUP:
+                continue
+            rows = pa.Table.from_batches(waiting)
+            keys = rows["anchor"].to_numpy(), rows["split"].to_numpy()
+            whole = int(np.flatnonzero((keys[0] != keys[0][-1]) | (keys[1] != keys[1][-1])).max(initial=-1)) + 1
+            waiting = rows.slice(whole).to_batches()  # the last group may go on
+            if whole:
+                yield extents(rows.slice(0, whole))
+        if waiting:
+            yield extents(pa.Table.from_batches(waiting))
+
+    near = places.repartition("anchor", "split").sortWithinPartitions("anchor", "split")
+    return near.mapInArrow(run, "doc bigint, lo int, hi int")
 
 
 def cut(data: bytes, covered: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -136,22 +195,27 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     """
     texts = texts_of(docs, id_col, text_col).withColumn("doc", F.xxhash64("text"))
     long = texts.where(F.octet_length("text") >= length).select("doc", "text")
-    sample = kept(_sampled(long, length))
+    packed = kept(_sampled(long, length))
+    sample = packed.select("doc", F.inline(F.arrays_zip("anchor", "content", "lo", "hi")))
     names = sample.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("at"))
     shared = names.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("times")).where("times > 1")
     names = kept(names.join(shared, "anchor").select("anchor", "content", "n", "at", "contents"))
 
     repeated = names.where("n > 1").select("anchor", "content")
-    whole = sample.join(repeated, ["anchor", "content"], "left_semi").select("doc", "lo", "hi").distinct()
+    in_repeated = may_contain(repeated, "content")
+    whole = sample.where(in_repeated("content")).join(repeated, ["anchor", "content"], "left_semi").select("doc", "lo", "hi")
 
-    partly = names.where("contents > 1").select("at.*", "anchor", (F.col("n") == 1).alias("alone"))
-    parts = partly.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi", "anchor", "alone")).alias("parts"))
-    once = long.join(parts, "doc").dropDuplicates(["doc"]).select("doc", "text", "parts")
-    places = kept(_places(once, length))
-    twice = places.groupBy("anchor", "name").agg(F.count("*").alias("n")).where("n > 1")
-    single = places.where("alone = 1").join(twice, ["anchor", "name"], "left_semi").select("doc", F.col("place").alias("lo"), F.col("place").alias("hi"))
+    partly = names.where("contents > 1").select("at.*", "anchor", "contents", (F.col("n") == 1).alias("alone"))
+    parts = partly.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi", "anchor", "contents", "alone")).alias("parts"))
+    parts = kept(parts)
+    once = long.where(may_contain(parts, "doc")("doc")).join(parts, "doc").dropDuplicates(["doc"])
+    single = _shared_places(_places(once.select("doc", "text", "parts"), length))
 
-    covered = whole.union(single).groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("covered"))
+    covered = kept(whole.union(single).distinct().groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("covered")))
+    has_covered = may_contain(covered, "doc")("doc")
+    none = F.lit(None).cast(covered.schema["covered"].dataType).alias("covered")
+    marked = texts.where(has_covered).join(covered, "doc", "left").select("doc_id", "text", "covered")
+    marked = marked.union(texts.where(~has_covered).select("doc_id", "text", none))
 
     def run(batches):
         for batch in batches:
@@ -167,7 +231,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "left", "removed"])
 
     key = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(covered, "doc", "left").select("doc_id", "text", "covered").mapInArrow(
+    return marked.mapInArrow(
         run, f"doc_id {key}, n_bytes bigint, left binary, removed array<struct<start: bigint, end: bigint>>"
     )
 
