@@ -38,7 +38,14 @@ def _word_ids(tokenizer: str) -> WordCache:
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_str(tokenizer).encode
-    return WordCache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    parts = WordCache(lambda part: np.array(encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+
+    def ids(word: str) -> bytes:
+        # Letters and the marks after them are tokens of their own, so a word is encoded once for all its endings.
+        bare = word.rstrip(".,;:!?*%&#$|")
+        return parts[bare] + parts[word[len(bare) :]] if bare[-1:].isalpha() else parts[word]
+
+    return WordCache(ids)
 
 
 def token_pieces(
@@ -84,8 +91,13 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.n
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     free = np.empty((len(lengths), 3))  # of each open sequence, as a share of its capacity
     used = np.zeros(len(lengths), np.int64)
-    opened = 0
-    for i in np.argsort(-lengths, kind="stable"):
+    opened, shortest = 0, lengths.min(initial=capacity.tokens) / capacity.tokens
+    bins = np.arange(len(lengths))  # the numbers of the open sequences
+    total = 0
+    for turn, i in enumerate(np.argsort(-lengths, kind="stable")):
+        if turn % 500 == 0:  # sequences without room for any piece are closed
+            room = np.flatnonzero(free[:opened, 0] >= shortest - 1e-12)
+            free[: len(room)], bins[: len(room)], opened = free[room], bins[room], len(room)
         need = np.array([lengths[i], 1, float(lengths[i]) ** 2]) / size
         left = free[:opened] - need
         fits = (left >= -1e-12).all(axis=1)
@@ -95,10 +107,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.n
         if not opened or norm[at] == np.inf:
             at = opened
             opened += 1
-            free[at] = 1
+            free[at], bins[at] = 1, total
+            total += 1
         free[at] -= need
-        sequence[i], offset[i] = at, used[at]
-        used[at] += lengths[i]
+        sequence[i], offset[i] = bins[at], used[bins[at]]
+        used[bins[at]] += lengths[i]
     return sequence, offset
 
 

@@ -117,19 +117,19 @@ def _places(parts: DataFrame, length: int) -> DataFrame:
                     names = hashes(data[part["lo"] : part["hi"] + length], length, 0xC2B2AE3D27D4EB4F).view(np.int64)
                     splits = part["contents"] // GROUP + 1
                     for split in range(splits):
-                        places = np.flatnonzero(names % splits == split) if splits > 1 else np.arange(len(names))
-                        if len(places):
-                            rows.append((doc.as_py(), part["anchor"], split, part["alone"], places + part["lo"], names[places]))
-                docs, anchors, split, alone, places, names = zip(*rows)
-                sizes = [len(x) for x in names]
+                        some = np.flatnonzero(names % splits == split)
+                        if len(some):
+                            places = some + part["lo"] if splits > 1 else some[:0]  # all of them, from lo on
+                            rows.append((doc.as_py(), part["anchor"], split, part["alone"], part["lo"], places, names[some]))
+                docs, anchors, split, alone, los, places, names = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(anchors), pa.array(split, pa.int32()), pa.array(alone)]
-                    + [lists(np.concatenate(places), sizes, pa.int32()), lists(np.concatenate(names), sizes, pa.int64())],
-                    ["doc", "anchor", "split", "alone", "places", "names"],
+                    [pa.array(docs), pa.array(anchors), pa.array(split, pa.int32()), pa.array(alone), pa.array(los, pa.int32())]
+                    + [lists(np.concatenate(x), [len(y) for y in x], kind) for x, kind in ((places, pa.int32()), (names, pa.int64()))],
+                    ["doc", "anchor", "split", "alone", "lo", "places", "names"],
                 )
 
     return parts.mapInArrow(
-        run, "doc bigint, anchor bigint, split int, alone boolean, places array<int>, names array<bigint>"
+        run, "doc bigint, anchor bigint, split int, alone boolean, lo int, places array<int>, names array<bigint>"
     )
 
 
@@ -149,11 +149,13 @@ def _shared_places(places: DataFrame) -> DataFrame:
         twice = np.zeros(len(names), bool)
         twice[order[1:][same]] = twice[order[:-1][same]] = True
         at = np.flatnonzero(twice & column("alone").to_numpy(zero_copy_only=False)[row])
-        places = column("places").flatten().to_numpy()[at]
+        places = rows["lo"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        places[np.diff(column("places").offsets.to_numpy())[row] > 0] = column("places").flatten().to_numpy()
+        places = places[at]
         first = np.flatnonzero(np.diff(row[at], prepend=-1))
         last = np.append(first[1:], len(at))[: len(first)] - 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows["doc"].to_numpy()[row[at[first]]]), pa.array(places[first]), pa.array(places[last])], ["doc", "lo", "hi"]
+            [pa.array(rows["doc"].to_numpy()[row[at[first]]]), pa.array(places[first], pa.int32()), pa.array(places[last], pa.int32())], ["doc", "lo", "hi"]
         )
 
     def run(batches):
@@ -199,13 +201,13 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     sample = packed.select("doc", F.inline(F.arrays_zip("anchor", "content", "lo", "hi")))
     names = sample.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("at"))
     shared = names.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("times")).where("times > 1")
-    names = kept(names.join(shared, "anchor").select("anchor", "content", "n", "at", "contents"))
+    names = kept(names.join(shared, "anchor").select("anchor", "content", "n", "at.*", "contents"))
 
     repeated = names.where("n > 1").select("anchor", "content")
     in_repeated = may_contain(repeated, "content")
     whole = sample.where(in_repeated("content")).join(repeated, ["anchor", "content"], "left_semi").select("doc", "lo", "hi")
 
-    partly = names.where("contents > 1").select("at.*", "anchor", "contents", (F.col("n") == 1).alias("alone"))
+    partly = names.where("contents > 1").select("doc", "lo", "hi", "anchor", "contents", (F.col("n") == 1).alias("alone"))
     parts = partly.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi", "anchor", "contents", "alone")).alias("parts"))
     parts = kept(parts)
     once = long.where(may_contain(parts, "doc")("doc")).join(parts, "doc").dropDuplicates(["doc"])
