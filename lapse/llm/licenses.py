@@ -75,8 +75,11 @@ def matches(words: np.ndarray, template: np.ndarray, least: float) -> list[tuple
     need, longest = least * len(template), len(template) * 3 // 2
     counts = Counter(template.tolist())
     places = np.flatnonzero(np.isin(words, template))
-    out, have, shared, first = [], Counter(), 0, 0
+    out, have, shared, first, done = [], Counter(), 0, 0, 0
     for last, place in enumerate(places.tolist()):
+        if place < done:  # within the match before
+            first = last + 1
+            continue
         word = int(words[place])
         have[word] += 1
         shared += have[word] <= counts[word]
@@ -90,9 +93,9 @@ def matches(words: np.ndarray, template: np.ndarray, least: float) -> list[tuple
         start = int(places[first])
         pairs = aligned(words[start : start + longest].tolist(), template.tolist())
         if len(pairs) >= need:
-            end = start + pairs[-1][0] + 1
-            if not out or start + pairs[0][0] >= out[-1][1]:
-                out.append((start + pairs[0][0], end, len(pairs) / len(template)))
+            done = start + pairs[-1][0] + 1
+            out.append((start + pairs[0][0], done, len(pairs) / len(template)))
+            have, shared, first = Counter(), 0, last + 1
     return out
 
 

@@ -17,15 +17,15 @@ from lapse.llm.batches import computed, texts_of
 _BLANKS = r"[ \t-\r]+"
 _SYMBOLS = r"[#*$%&|<>]"
 
-#: Rules by name, over the measurements; each is true where a document fails. A rule's bit is its place here, so new
+#: Rules by name, as SQL over the measurements; each is true where a document fails. A rule's bit is its place here, so new
 #: rules go to the end. Texts without words fail the first rule, and no rule is null.
-RULES: Mapping[str, Column] = {
-    "few_words": F.expr("n_words < 50"),
-    "repeated_words": F.expr("100 * n_repeat_words > 50 * n_words"),
-    "many_symbols": F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": F.expr("10 * n_dup_lines > 4 * n_lines"),
-    "odd_word_length": F.expr("word_chars < 3 * n_words OR word_chars > 10 * n_words"),
-    "mostly_capitals": F.expr("2 * n_capitals > word_chars"),
+RULES: Mapping[str, str] = {
+    "few_words": "n_words < 50",
+    "repeated_words": "100 * n_repeat_words > 50 * n_words",
+    "many_symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "10 * n_dup_lines > 4 * n_lines",
+    "odd_word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
+    "mostly_capitals": "2 * n_capitals > word_chars",
 }
 
 #: Rules that each policy enforces. Published versions do not change.
@@ -104,7 +104,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The measurements of each document, and ``failures``: a bit for each rule that it fails."""
-    failures = sum((F.when(rule, F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())), F.lit(0))
+    failures = sum((F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())), F.lit(0))
     return measured(docs, id_col, text_col).withColumn("failures", failures.cast("long"))
 
 
