@@ -31,7 +31,7 @@ from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
 from lapse.plans.feature_table import NUMERIC_FEATURES, build_feature_table
 from lapse.session import materialize, scratch_path
-from lapse.sources.sinks import publish_table, write_csv, write_text
+from lapse.sources.sinks import filesystem, publish_table, write_csv, write_text
 from lapse.sources.tables import load_tables
 from lapse.streaming.jobs import run_to_completion
 
@@ -41,8 +41,19 @@ _lock = threading.RLock()
 
 def _key(path: str, *parts) -> tuple:
     active = SparkSession.getActiveSession()
-    app = active.sparkContext.applicationId if active is not None else None
-    return (app, os.path.abspath(path), *parts)
+    if active is None:
+        return (None, path, *parts)
+    return (active.sparkContext.applicationId, path, _state(active, path), *parts)
+
+
+def _state(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file under ``path`` does, so that results of older tables are not used again."""
+    fs, folder = filesystem(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
 
 
 def _remember(key, build):
@@ -152,7 +163,8 @@ def minority_neighbours(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, path: str) -> DataFrame:
-    return nearest_neighbours(_minority_rows(spark, path), 5, exact=False)
+    """Neighbours where a few may be missed. The exact search is used: the short one misses too many on large tables."""
+    return nearest_neighbours(_minority_rows(spark, path), 5)
 
 
 def smote_oversample(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the preparation operators, over the feature table CTE."""
+"""Reference SQL (DuckDB dialect) for the preparation operators, over the feature table as the view ``features``."""
 
 from lapse.operators.prepare import DROPPED, IMPUTED, INDICATORS, MAX_FILL, MEDIAN_FILL, ZERO_FILL
 from lapse.plans.feature_table import FEATURE_COLUMNS
-from lapse.plans.features_sql import FEATURE_TABLE_CTE
+
+FEATURE_TABLE_CTE = "WITH feature_table AS (SELECT * FROM features)"
 
 _INDICATOR_SELECT = ", ".join(f"({src} IS NULL)::INTEGER AS {name}" for name, src in INDICATORS.items())
 

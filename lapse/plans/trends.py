@@ -54,7 +54,7 @@ def engagement_consistency(customers: DataFrame, orders: DataFrame, sessions: Da
     week_us = 7 * MICROS_PER_DAY
     start = ts_literal(clock.cutoff - dt.timedelta(days=7 * weeks))
     age = elapsed_micros(F.col("started_at"), clock.T)
-    week = F.greatest(F.ceil(age / F.lit(float(week_us))) - 1, F.lit(0))
+    week = F.floor(age / F.lit(float(week_us)))
     active = (
         sessions.where(F.col("customer_id").isNotNull() & (F.col("started_at") > start)
                        & (F.col("started_at") <= clock.T))

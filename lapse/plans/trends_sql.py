@@ -30,7 +30,7 @@ GROUP BY c.customer_id
 ENGAGEMENT_CONSISTENCY_SQL = COHORT_CTE + """,
 weeks AS (
     SELECT s.customer_id,
-           count(DISTINCT greatest(ceil((epoch_us(clock.t) - epoch_us(s.started_at)) / (7 * 86400000000.0)) - 1, 0))
+           count(DISTINCT floor((epoch_us(clock.t) - epoch_us(s.started_at)) / (7 * 86400000000.0)))
                AS active_weeks
     FROM sessions s, clock
     WHERE s.customer_id IS NOT NULL AND s.started_at > clock.t - INTERVAL 84 DAY AND s.started_at <= clock.t

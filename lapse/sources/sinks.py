@@ -67,7 +67,7 @@ def publish_table(df: DataFrame, table: str, path: str) -> str:
     spark = df.sparkSession
     version = os.path.join(path, f"v-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(version)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM parquet.`{version}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{version}`")
     fs, jroot = filesystem(spark, path)
     pointer = os.path.join(path, "_CURRENT")
     tmp_pointer = f"{pointer}.{uuid.uuid4().hex[:8]}"

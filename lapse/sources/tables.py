@@ -183,6 +183,7 @@ def load_tables_jdbc(spark: SparkSession, url: str, properties: dict, schema: st
     table. The JDBC driver jar must be on the cluster's class path.
     """
     frames = {}
+    properties = {"preferTimestampNTZ": "true", **properties}  # the tables hold wall-clock times without a zone
     for name in TABLE_NAMES:
         qualified = f"{schema}.{name}" if schema else name
         key = JDBC_SPLIT_KEYS[name]
