@@ -178,7 +178,10 @@ def grouped(
     nodes = kept(alike.agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")))
     bands = nodes.select("node", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    families = connected(bands.join(first, "band").where("node <> first").select("node", "first"), "node", "first")
+    # A document joins the smallest first one of its bands, and so do the others: many documents share those links.
+    firsts = bands.join(first, "band").groupBy("node").agg(F.collect_set("first").alias("firsts"))
+    stars = firsts.select(F.array_min("firsts").alias("low"), F.explode(F.array_union("firsts", F.array("node"))).alias("node"))
+    families = connected(stars.distinct(), "node", "low")
 
     # A family is dealt into blocks, and every two blocks of it meet in one task.
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
