@@ -2,7 +2,7 @@
 
 A text is split into pieces by the vocabulary's pattern. Within a piece, a segment tree over the byte
 positions keeps the lowest rank among the pairs of neighbouring tokens, the leftmost one if ranks tie.
-A merge changes three leaves, so a piece of n bytes takes O(n log n) steps, however long it is.
+A merge changes three leaves and what is above them, so a piece of n bytes takes O(n log n) steps, however long it is.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -24,6 +23,9 @@ from lapse.llm.batches import WordCache, lists, texts_of
 #: How the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Children of a node of the segment tree.
+WIDTH = 16
+
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: a base64 token and its rank on each line."""
@@ -37,47 +39,37 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
         return (ranks[piece],)
     n = len(piece)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    leaves = 1 << (n - 1).bit_length()
     # A pair's value is its rank times n plus its position, so that the least value is the leftmost lowest rank.
     none = n << 40
-    tree = [none] * (2 * leaves)
     rank_of = ranks.get
-
-    def update(i: int, end: int) -> None:
-        """The token at ``i`` and the one after it now end at ``end``, or are no pair if ``end`` is 0."""
-        rank = rank_of(piece[i:end]) if end else None
-        value = none if rank is None else rank * n + i
-        i += leaves
-        tree[i] = value
-        while i > 1:
-            other = tree[i ^ 1]
-            if other < value:
-                value = other
-            i >>= 1
-            if tree[i] == value:
-                return
-            tree[i] = value
-
-    for i in range(n - 1):
-        rank = rank_of(piece[i : i + 2])
-        if rank is not None:
-            tree[leaves + i] = rank * n + i
-    for i in range(leaves - 1, 0, -1):
-        one, other = tree[2 * i], tree[2 * i + 1]
-        tree[i] = one if one < other else other
-    while tree[1] != none:
-        left = tree[1] % n
+    leaves = [none if (rank := rank_of(piece[i : i + 2])) is None else rank * n + i for i in range(n - 1)]
+    leaves.append(none)
+    tree = [leaves]  # each level has the least value of every WIDTH of the level below; the root is not stored
+    while len(tree[-1]) > WIDTH:
+        below = tree[-1]
+        tree.append([min(below[i : i + WIDTH]) for i in range(0, len(below), WIDTH)])
+    above = tree[1:]
+    top = tree[-1]
+    while (least := min(top)) != none:
+        left = least % n
         right = after[left]
         end = after[left] = after[right]
-        if tree[leaves + right] != none:
-            update(right, 0)
+        leaves[right] = leaves[left] = none
         if end < n:
             before[end] = left
-            update(left, after[end])
-        else:
-            update(left, 0)
+            if (rank := rank_of(piece[left : after[end]])) is not None:
+                leaves[left] = rank * n + left
+        first = left
         if left:
-            update(before[left], end)
+            first = before[left]
+            leaves[first] = none if (rank := rank_of(piece[first:end])) is None else rank * n + first
+        if above:
+            below, changed = leaves, {first, left, right}
+            for level in above:
+                changed = {i // WIDTH for i in changed}
+                for i in changed:
+                    level[i] = min(below[i * WIDTH : (i + 1) * WIDTH])
+                below = level
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -98,12 +90,13 @@ class Codec:
         self.ranks = parse_ranks(rank_file)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         split = regex.compile(SPLIT_PATTERN).findall
-        self._pieces = WordCache(lambda piece: merge_piece(piece.encode(), self.ranks))
-        self._words = WordCache(lambda text: tuple(chain.from_iterable(map(self._pieces.__getitem__, split(text)))))
+        self._pieces = WordCache(lambda piece: array("i", merge_piece(piece.encode(), self.ranks)).tobytes())
+        self._words = WordCache(lambda text: b"".join(map(self._pieces.__getitem__, split(text))))
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit numbers in the machine's byte order."""
         words = [text] if _OTHER_SPACE(text) else _WORDS(text)
-        return chain.from_iterable(map(self._words.__getitem__, words))
+        return b"".join(map(self._words.__getitem__, words))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -125,13 +118,10 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     def run(batches):
         codec = _codec(shared.value)
         for batch in batches:
-            ids, lengths = array("i"), []
-            for text in batch.column("text"):
-                had = len(ids)
-                ids.extend(codec.encode(text.as_py()))
-                lengths.append(len(ids) - had)
+            ids = [codec.encode(text.as_py()) for text in batch.column("text")]
+            values = np.frombuffer(b"".join(ids), np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists(memoryview(ids), lengths, pa.int32())], ["doc_id", "ids"]
+                [batch.column("doc_id"), lists(values, [len(x) // 4 for x in ids], pa.int32())], ["doc_id", "ids"]
             )
 
     texts = texts_of(docs, id_col, text_col)
