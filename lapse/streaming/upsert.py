@@ -1,59 +1,77 @@
 """A keyed result table that micro-batches upsert into.
 
-Rows are stored hash-bucketed by key (``bucket=<n>`` folders). A micro-batch
-only rewrites the buckets its keys fall in: it reads those buckets, replaces
-the rows whose keys changed, writes the merged buckets to a fresh staging
-folder and swaps each one in. Streaming aggregations emit complete new values
-for every changed key, so replaying a batch after a failure writes the same
-rows again: the upsert is idempotent and a key is never stored twice.
+Every micro-batch writes its changed rows, and only those, to a folder of its own; the newest row of a key counts.
+A folder counts once its write is complete, so a stop at any time leaves the table as it was. A batch that is
+repeated after a stop writes the same keys under the same batch number, and its later attempt counts. Now and then
+the newest rows are merged into one folder, from which reading starts.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.sources.sinks import filesystem, path_exists, replace_path
+from lapse.sources.sinks import filesystem, path_exists
+
+VERSION = "_version"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 16):
+    """The results of one stream under ``path``. Its batch numbers order the rows, so each stream needs its own table."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], merge_after: int = 20):
         self.spark = spark
         self.path = path
         self.keys = keys
-        self.buckets = buckets
+        self.merge_after = merge_after
+        self._written: list[str] = []  # folders of this object that no merge has replaced yet
+        self._replaced: list[str] = []  # those that the last merge has replaced; someone may still read them
+
+    def _complete(self, kind: str) -> list[str]:
+        """Names of the completely written folders of a kind, oldest first."""
+        folder = os.path.join(self.path, kind)
+        if not path_exists(self.spark, folder):
+            return []
+        fs, jfolder = filesystem(self.spark, folder)
+        names = sorted(status.getPath().getName() for status in fs.listStatus(jfolder))
+        return [name for name in names if path_exists(self.spark, os.path.join(folder, name, "_SUCCESS"))]
 
-    @property
-    def data(self) -> str:
-        return os.path.join(self.path, "data")
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The newest merged folder, if any, and the batches since then, its own last batch included."""
+        merged = self._complete("merged")[-1:]
+        return merged, [name for name in self._complete("changes") if not merged or name[:12] >= merged[0][:12]]
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _newest(self) -> DataFrame:
+        merged, changes = self._current()
+        folders = [os.path.join(self.path, "merged", m) for m in merged]
+        folders += [os.path.join(self.path, "changes", c) for c in changes]
+        if not folders:
+            raise FileNotFoundError(f"no complete batch under {self.path}")
+        rows = self.spark.read.parquet(*folders)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), VERSION).alias("row"))
+        return newest.select("row.*")
+
+    def _write(self, rows: DataFrame, kind: str, version: str) -> None:
+        folder = os.path.join(self.path, kind, version)
+        rows.write.parquet(folder)
+        self._written.append(folder)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", self._bucket()).persist()
-        try:
-            touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-            if not touched:
-                return
-            merged = changed
-            if path_exists(self.spark, self.data):
-                existing = self.spark.read.parquet(self.data).where(F.col("bucket").isin(touched))
-                kept = existing.join(changed.select(*self.keys), self.keys, "left_anti")
-                merged = kept.unionByName(changed)
-            staging = os.path.join(self.path, "_staging", f"batch-{batch_id}-{uuid.uuid4().hex[:8]}")
-            merged.write.partitionBy("bucket").parquet(staging)
-            for b in touched:
-                src = os.path.join(staging, f"bucket={b}")
-                if path_exists(self.spark, src):
-                    replace_path(self.spark, src, os.path.join(self.data, f"bucket={b}"))
-            fs, jstaging = filesystem(self.spark, staging)
-            fs.delete(jstaging, True)
-        finally:
-            changed.unpersist()
+        version = f"{batch_id:012d}-{time.time_ns():020d}"
+        self._write(batch.withColumn(VERSION, F.lit(version)), "changes", version)
+        if len(self._current()[1]) > self.merge_after:
+            self._merge(version)
+
+    def _merge(self, version: str) -> None:
+        before, self._written = self._written, []
+        self._write(self._newest(), "merged", version)
+        for folder in self._replaced:
+            fs, jfolder = filesystem(self.spark, folder)
+            fs.delete(jfolder, True)
+        self._replaced = before
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data).drop("bucket")
+        return self._newest().drop(VERSION)

@@ -50,6 +50,38 @@ def test_event_ingest_survives_restart_and_late_repeats(spark, data_dir, scratch
     assert funnel.agg(F.sum("all_events")).first()[0] == len(distinct)
 
 
+def _files(folder) -> set[str]:
+    return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files}
+
+
+def test_stopped_writes_leave_the_table_right(spark, scratch):
+    """A stop during a batch, after it but before the stream notes it, and during a merge."""
+    batch = lambda *rows: spark.createDataFrame(rows, "k int, v int")
+    table = KeyedTable(spark, scratch, ["k"], merge_after=3)
+    rows = lambda: {r["k"]: r["v"] for r in KeyedTable(spark, scratch, ["k"]).read().collect()}
+    table.upsert(batch((1, 1), (2, 1)), 0)
+    first = _files(scratch)
+    table.upsert(batch((2, 2), (None, 2)), 1)
+    assert first < _files(scratch)  # the earlier rows were not written again
+
+    late = "9" * 20
+    half = batch((1, 99), (7, 99)).withColumn("_version", F.lit("000000000002-" + late))
+    for kind in ("changes", "merged"):
+        folder = os.path.join(scratch, kind, "000000000002-" + late)
+        half.write.parquet(folder)
+        os.remove(os.path.join(folder, "_SUCCESS"))
+    assert rows() == {1: 1, 2: 2, None: 2}
+
+    again = KeyedTable(spark, scratch, ["k"], merge_after=3)
+    again.upsert(batch((2, 3), (3, 3)), 2)
+    again.upsert(batch((2, 3), (3, 3)), 2)  # repeated after a restart
+    want = {1: 1, 2: 3, 3: 3, None: 2}
+    for batch_id in range(3, 12):  # several merges
+        again.upsert(batch((4, batch_id)), batch_id)
+        found = KeyedTable(spark, scratch, ["k"]).read().collect()
+        assert len(found) == 5 and {r["k"]: r["v"] for r in found} == want | {4: batch_id}
+
+
 def test_csv_and_published_table_replace_only_when_complete(spark, scratch):
     first = spark.createDataFrame([(1, 0.9, 1)], "customer_id bigint, churn_probability double, is_high_risk int")
     second = spark.createDataFrame([(2, 0.1, 0), (3, 0.7, 1)], first.schema)
