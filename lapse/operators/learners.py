@@ -41,6 +41,7 @@ from lapse.sources.sinks import read_text, write_text
 
 LEARNERS = ("logistic", "decision_tree", "gaussian_nb", "random_forest", "boosted_trees")
 WEIGHTED = {"logistic", "decision_tree", "random_forest"}
+TREES = {"decision_tree", "random_forest", "boosted_trees"}
 MAX_DEPTH = 30  # the deepest tree Spark grows
 TREE_BINS = 128
 # Deep trees: remember each row's node between passes and grow more nodes per pass (fewer passes).
@@ -89,6 +90,16 @@ def with_balanced_weight(df: DataFrame, label: str = "churn_label", weight_col:
     return df.withColumn(weight_col, w.cast("double")), float(n)
 
 
+def in_fixed_places(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt and ordered by their content alone.
+
+    Trees draw their samples by partition and place. This way they are the same on every cluster.
+    """
+    n = rows.count()
+    parts = max(-(-n // 200_000), min(32, -(-n // 1_000)), 1)
+    return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 @dataclass
 class FittedLearner:
     """A fitted base learner with the scaling it applies to its inputs."""
@@ -134,6 +145,8 @@ def fit_learner(name: str, train: DataFrame, seed: int = 42, label: str = "churn
                 features: str = "features") -> FittedLearner:
     """Fit one base learner on labelled rows with ARRAY<DOUBLE> ``features``."""
     rows = train.select(features, F.col(label).cast("double").alias(label))
+    if name in TREES:
+        rows = in_fixed_places(rows)
     means: list[float] = []
     sds: list[float] = []
     if name == "logistic":

@@ -46,6 +46,15 @@ def test_learners_recover_planted_signal(split, name):
     assert auc > 0.85, (name, auc)
 
 
+def test_forest_does_not_depend_on_partitions(spark):
+    rows = planted(spark, 2500)
+    scores = [
+        {r["customer_id"]: r["p"] for r in le.fit_learner("random_forest", rows.repartition(n)).predict(rows, "p").collect()}
+        for n in (2, 5)
+    ]
+    assert scores[0] == scores[1]
+
+
 def test_logistic_attributions_add_up(spark, split):
     train, _ = split
     model = le.fit_learner("logistic", train)
