@@ -271,16 +271,15 @@ def daily_churn_scoring(spark: SparkSession, path: str, force_retrain: bool = Fa
                         scale: bool = False) -> DataFrame:
     """Build features, load or train the model, score and rank the cohort, write CSV and publish.
 
-    The ranked list is written once to the shared folder; the CSV and the
-    published table are then produced from that written result.
+    The scores are written once to the shared folder; the CSV and the
+    published table are then sorted from that written result.
     """
     model = load_or_train(spark, path, force_retrain=force_retrain, scale=scale)
-    ranked = cm.rank_by_risk(score_cohort(spark, path, model))
     out = output or scratch_path(spark, "daily", _digest(path))
-    result = materialize(ranked)
-    write_csv(result, os.path.join(out, "risk_list.csv"))
-    publish_table(result, table, os.path.join(out, "published"))
-    return cm.rank_by_risk(result)
+    ranked = cm.rank_by_risk(materialize(score_cohort(spark, path, model)))
+    write_csv(ranked, os.path.join(out, "risk_list.csv"))
+    publish_table(ranked, table, os.path.join(out, "published"))
+    return ranked
 
 
 def score_customers(spark: SparkSession, path: str, cutoff_at: dt.datetime | None = None,
@@ -294,7 +293,7 @@ def risk_by_segment(spark: SparkSession, path: str) -> DataFrame:
     tables = load_tables(spark, path)
     clock = sn.load_clock(tables)
     cohort = sn.churn_cohort(tables.customers, tables.orders, clock)
-    scored = daily_churn_scoring(spark, path).join(cohort, "customer_id", "inner")
+    scored = score_cohort(spark, path, load_or_train(spark, path)).join(cohort, "customer_id", "inner")
     return sg.risk_by_segment(scored).select(
         "segment_type", "segment_value", "customers", "high_risk", "mean_probability")
 

@@ -24,7 +24,7 @@ from lapse.operators.prepare import Preparation, design_matrix, fit_preparation,
 from lapse.operators.sampling import stratified_holdout
 from lapse.operators.smote import smote
 from lapse.session import materialize
-from lapse.sources.sinks import path_exists, read_text, write_text
+from lapse.sources.sinks import path_exists, read_text, replace_path, write_text
 
 LABEL = "churn_label"
 COMPARED = ("logistic", "decision_tree", "gaussian_nb", "random_forest", "boosted_trees", "voting", "stacking")
@@ -47,7 +47,8 @@ class ChurnModel:
         version = os.path.join(path, f"v-{uuid.uuid4().hex[:12]}")
         write_text(spark, os.path.join(version, "preparation.json"), self.prep.to_json())
         self.stack.save(spark, os.path.join(version, "stack"))
-        write_text(spark, os.path.join(path, "_CURRENT"), os.path.basename(version))
+        write_text(spark, f"{version}.name", os.path.basename(version))
+        replace_path(spark, f"{version}.name", os.path.join(path, "_CURRENT"))
         return version
 
     @classmethod
