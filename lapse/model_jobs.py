@@ -163,8 +163,8 @@ def minority_neighbours(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, path: str) -> DataFrame:
-    """Neighbours where a few may be missed. The exact search is used: the short one misses too many on large tables."""
-    return nearest_neighbours(_minority_rows(spark, path), 5)
+    """Neighbours where a few may be missed, for fewer comparisons."""
+    return nearest_neighbours(_minority_rows(spark, path), 5, exact=False)
 
 
 def smote_oversample(spark: SparkSession, path: str) -> DataFrame:

@@ -1,32 +1,33 @@
 """k nearest same-label neighbours in feature space, without comparing all pairs.
 
-Rows are projected onto one direction and cut into buckets of width ``w``
-along it. Any two rows within distance ``r`` of each other are within ``r``
-along the projection too, so:
-
-1. each row is compared with the rows of its own and the two adjacent
-   buckets, giving k candidates and a k-th distance ``r``;
-2. a row whose ``r`` is at most ``w`` is already exact, since every closer
-   row must lie in those three buckets;
-3. the remaining rows (sparse regions) search exactly the buckets their band
-   [p - r, p + r] covers.
-
-The approximate search stops after step 1 (plus a band search for rows that
-found fewer than k candidates). Both emit exactly k neighbours per row,
-ordered by distance and then by the neighbour's id.
+A few rows serve as centres. Every row lies in the cell of its nearest centre,
+and a cell is cut into rings by distance from the centre. Then:
+
+1. each row is compared with its own ring and the two next to it; with the
+   distances to the centres, which are rows too, this gives a distance ``r``
+   within which its k nearest must lie;
+2. by the triangle inequality most rings hold no row within ``r``; the row is
+   compared with the rings that may.
+
+The approximate search takes a smaller distance in step 2, so it visits fewer
+rings and may miss some of the farther neighbours. Both emit exactly k
+neighbours per row, ordered by distance and then by the neighbour's id.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.arrays import dot_literal, euclidean
+from lapse.functions.arrays import euclidean
 from lapse.session import materialize
 
-TARGET_BUCKET_ROWS = 4  # times k: average rows per bucket along the projection
+RING_ROWS = 4  # times k: wanted rows in a ring
+CENTRES, RINGS = 128, 200  # at most so many cells, and rings in each; larger tables have more rows in a ring
+APPROXIMATE_REACH = 0.7  # share of the safe distance that the approximate search covers
 
 
 class TooFewRows(ValueError):
@@ -42,28 +43,6 @@ def minority_label(df: DataFrame, label: str = "churn_label") -> tuple[int, int,
     return (1, n1, n0) if n1 <= n0 else (0, n0, n1)
 
 
-def _direction(rows: DataFrame, features: str) -> list[float]:
-    """Unit vector weighting each coordinate by its spread (one small aggregate per dimension)."""
-    stats = (
-        rows.select(F.posexplode(features).alias("i", "x"))
-        .groupBy("i").agg(F.stddev_pop("x").alias("sd"))
-        .collect()
-    )
-    dim = max(r["i"] for r in stats) + 1
-    sd = [0.0] * dim
-    for r in stats:
-        sd[r["i"]] = r["sd"] or 0.0
-    norm = math.sqrt(sum(v * v for v in sd))
-    return [v / norm for v in sd] if norm > 0 else [1.0 / math.sqrt(dim)] * dim
-
-
-def _bucket_width(proj: DataFrame, m: int, k: int) -> float:
-    lo, hi = proj.agg(F.percentile_approx("_p", [0.1, 0.9], 10_000)).first()[0]
-    spread = (hi - lo) if hi is not None else 0.0
-    width = spread * TARGET_BUCKET_ROWS * k / max(1.0, 0.8 * m)
-    return width if width > 0 else 1.0
-
-
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy("distance", "neighbour_id")
     return (
@@ -74,49 +53,63 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distances between left rows and right rows sharing a bucket (self-pairs excluded)."""
+    """``left`` rows with each row of their ring (self-pairs excluded) and its distance."""
     return (
-        left.join(right, "_b", "inner")
+        left.join(right, ["_cell", "_ring"], "inner")
         .where(F.col("customer_id") != F.col("neighbour_id"))
-        .select("customer_id", "neighbour_id", euclidean(F.col("_x"), F.col("_y")).alias("distance"))
-        .dropDuplicates(["customer_id", "neighbour_id"])
+        .withColumn("distance", euclidean(F.col("_x"), F.col("_y")))
     )
 
 
+def _in_rings(base: DataFrame, m: int, k: int) -> DataFrame:
+    """Rows with their distances ``_d`` to all centres, the least of them ``_near``, and their cell and ring."""
+    n = min(m, max(k + 1, min(CENTRES, math.isqrt(m))))
+    centres = [r["_x"] for r in base.orderBy(F.xxhash64("customer_id"), "customer_id").limit(n).collect()]
+    held = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    rows = base.withColumn("_d", F.transform(held, lambda c: euclidean(F.col("_x"), c)))
+    rows = rows.withColumn("_near", F.array_min("_d"))
+    rows = materialize(rows.withColumn("_cell", (F.array_position("_d", F.col("_near")) - 1).cast("int")))
+    rings = max(2, min(RINGS, m // (n * RING_ROWS * k)))
+    cuts = rows.groupBy("_cell").agg(
+        F.percentile_approx("_near", [i / rings for i in range(1, rings)], 10_000).alias("_cuts"))
+    ring = F.size(F.filter("_cuts", lambda cut: cut < F.col("_near")))
+    return materialize(rows.join(cuts, "_cell").withColumn("_ring", ring).drop("_cuts"))
+
+
 def _search(base: DataFrame, m: int, k: int, exact: bool) -> DataFrame:
-    """Bucketed k-nearest search among rows (customer_id, _x) with pairwise distinct vectors."""
-    u = _direction(base.withColumnRenamed("_x", "f"), "f")
-    proj = base.withColumn("_p", dot_literal(F.col("_x"), u))
-    w = _bucket_width(proj, m, k)
-    proj = proj.withColumn("_b", F.floor(F.col("_p") / F.lit(w)).cast("bigint"))
-    proj = materialize(proj)
-    right = proj.select("_b", F.col("customer_id").alias("neighbour_id"), F.col("_x").alias("_y"))
-
-    # Step 1: own and adjacent buckets.
-    left = proj.select("customer_id", "_x", "_p", F.explode(F.array(
-        F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"))
-    first = _top_k(_pairs(left, right), k)
-    found = first.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_r"))
-    status = proj.select("customer_id", "_x", "_p", "_b").join(found, "customer_id", "left")
-    if exact:
-        done = F.col("_found").isNotNull() & (F.col("_found") >= k) & (F.col("_r") < F.lit(w * (1 - 1e-9)))
-    else:
-        done = F.col("_found").isNotNull() & (F.col("_found") >= k)
-    status = materialize(status.withColumn("_done", done))
-    certain = first.join(status.where("_done").select("customer_id"), "customer_id", "left_semi")
-
-    # Step 3: exact band search for the remaining rows.
-    b_min, b_max = proj.agg(F.min("_b"), F.max("_b")).first()
-    pending = status.where(~F.col("_done"))
-    slack = F.lit(1 + 1e-9)
-    lo = F.when(F.col("_r").isNull() | (F.col("_found") < k), F.lit(b_min)).otherwise(
-        F.greatest(F.lit(b_min), F.floor((F.col("_p") - F.col("_r") * slack) / F.lit(w)) - 1))
-    hi = F.when(F.col("_r").isNull() | (F.col("_found") < k), F.lit(b_max)).otherwise(
-        F.least(F.lit(b_max), F.floor((F.col("_p") + F.col("_r") * slack) / F.lit(w)) + 1))
-    band = pending.select("customer_id", "_x", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("_b"))
-    second = _top_k(_pairs(band, right), k)
-    return certain.unionByName(second)
+    """k-nearest search among rows (customer_id, _x) with pairwise distinct vectors; needs k < m."""
+    rows = _in_rings(base, m, k)
+    right = rows.select("_cell", "_ring", F.col("customer_id").alias("neighbour_id"), F.col("_x").alias("_y"))
+    pair = ("customer_id", "neighbour_id", "distance")
+
+    # Step 1: the row's own ring and those beside it.
+    beside = F.explode(F.array(F.col("_ring") - 1, F.col("_ring"), F.col("_ring") + 1)).alias("_ring")
+    first = materialize(_top_k(_pairs(rows.select("customer_id", "_x", "_cell", beside), right).select(*pair), k))
+    found = first.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_last"))
+
+    # Step 2: all rings that may hold a row within reach. Of k + 1 centres, k are other rows.
+    enough = F.coalesce(F.col("_found") >= k, F.lit(False))
+    safe = F.least(F.when(enough, F.col("_last")), F.element_at(F.array_sort("_d"), k + 1))
+    rounding = F.array_max("_d") * 1e-12
+    share = 1.0 if exact else APPROXIMATE_REACH
+    asked = (
+        rows.join(found, "customer_id", "left")
+        .withColumn("_r", safe + rounding)
+        .withColumn("_reach", F.when(enough, F.col("_r") * share).otherwise(F.col("_r")) + rounding)
+    )
+    # A row of another cell is nearer to that cell's centre than to this one's.
+    cells = F.filter(
+        F.transform("_d", lambda d, i: F.struct(i.alias("_cell"), d.alias("_far"))),
+        lambda c: c["_far"] - F.col("_near") <= 2 * F.col("_reach"))
+    spans = rows.groupBy("_cell", "_ring").agg(F.min("_near").alias("_lo"), F.max("_near").alias("_hi"))
+    visits = (
+        asked.select("customer_id", "_x", "_r", "_reach", F.inline(cells))
+        .join(spans, "_cell", "inner")
+        .where("_lo <= _far + _reach AND _hi >= _far - _reach")
+        .select("customer_id", "_x", "_r", "_cell", "_ring")
+    )
+    second = _pairs(visits, right).where("distance <= _r").select(*pair)
+    return _top_k(first.select(*pair).union(second).distinct(), k)
 
 
 SALTS = 256  # splits of one feature vector shared by very many rows

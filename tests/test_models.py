@@ -1,11 +1,13 @@
 """Learners, ensembles, oversampling and metrics on small generated data with known answers."""
 
+import os
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapse import model_jobs as mj
 from lapse.functions.hashing import uniform
 from lapse.operators import ensembles as en
 from lapse.operators import learners as le
@@ -168,6 +170,14 @@ def test_metrics_fixture(spark):
     assert abs(me.exact_auc(flipped).first()["auc"] - 0.25) < 1e-12
 
 
+def test_approximate_neighbours_miss_few(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.1")
+    kth = {r["customer_id"]: r["distance"] for r in mj.minority_neighbours(spark, path).where("rank = 5").collect()}
+    found = mj.approx_minority_neighbours(spark, path).collect()
+    assert len(found) == 5 * len(kth)
+    assert sum(r["distance"] <= kth[r["customer_id"]] for r in found) >= 0.9 * len(found)
+
+
 def test_neighbours_with_a_hot_vector(spark):
     """A third of the rows share one vector (made-up rows); results still equal brute force."""
     rng = np.random.default_rng(11)
