@@ -1,15 +1,25 @@
-"""Find license texts and notices in documents by patience alignment.
+"""Find license texts, file headers and notices in documents by patience alignment.
 
 A stretch of a document is aligned with a license text on words that occur once in each: the longest run of them
 that is in the same order in both holds the alignment, and the gaps between them are aligned in the same way. The
 coverage is the share of the license's words that found a partner.
+
+Licenses differ in few words, so every template has words that tell its license from others, such as its name and
+version. They must stand in the document one after the other; the alignment starts from them.
+
+``license_texts`` holds the text of the MIT license and, in ``notices.json``, the names by which notices refer to licenses.
+A notice without a known version gives the family alone, such as ``GPL``.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +27,48 @@ from pyspark.sql import DataFrame
 
 from lapse.llm.batches import WordCache, texts_of
 
-#: Usual notices, and the texts that stand in for one where a license has no notice.
-TEMPLATES: Mapping[str, str] = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-    "Software, and to permit persons to whom the Software is furnished to do so",
-}
+FOLDER = os.path.join(os.path.dirname(__file__), "license_texts")
+
+
+class Template(NamedTuple):
+    """A license's words before, in and after those that tell it from others."""
+
+    license: str
+    before: list
+    telling: tuple
+    after: list
 
 
 def normal(word: str) -> str:
-    """Lower case, without marks around it."""
-    return word.strip(".,;:!?\"'()[]<>*#%&$|-").lower()
+    """Lower case, without marks around it; a version without its ``v`` and ``.0``."""
+    word = word.strip(".,;:!?\"'()[]<>*#%&$|/=-").lower()
+    return re.sub(r"^v?(\d+)(\.0)+$|^v(\d[\d.]*)$", lambda m: m[1] or m[3], word)
+
+
+def words_of(text: str) -> list[str]:
+    return [w for w in map(normal, text.split()) if w]
+
+
+def template(license: str, text: str) -> Template:
+    """From a text with braces around the telling words."""
+    before, telling, after = map(words_of, re.split("[{}]", text))
+    return Template(license, before, tuple(telling), after)
+
+
+def known_templates() -> list[Template]:
+    """All texts, headers and notices in ``license_texts``."""
+    with open(os.path.join(FOLDER, "notices.json"), encoding="utf-8") as file:
+        data = json.load(file)
+    out = [template(k, text) for k, texts in data["headers"].items() for text in texts]
+    out += [template(k, f"{lead} {{{name}}}") for k, names in data["names"].items() for name in names for lead in data["leads"]]
+    for k, phrases in data["texts"].items():
+        with open(os.path.join(FOLDER, f"{k}.txt"), encoding="utf-8") as file:
+            words = words_of(file.read())
+        for phrase in map(words_of, phrases):
+            size = len(phrase)
+            at = next(i for i in range(len(words)) if words[i : i + size] == phrase)
+            out.append(Template(k, words[:at], tuple(phrase), words[at + size :]))
+    return list({(t.license, *map(tuple, t[1:])): t for t in out}.values())
 
 
 def aligned(a: list, b: list) -> list[tuple[int, int]]:
@@ -66,62 +102,73 @@ def aligned(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def matches(words: np.ndarray, template: np.ndarray, least: float) -> list[tuple[int, int, float]]:
-    """(first word, end, coverage) of each stretch that covers enough of a template, left to right.
+def near(words: list, template: list) -> list[int]:
+    """Places in ``words``, which starts next to the telling words, of those that match the template.
+
+    A last one that lies far from the others is a chance match in other text and left out.
+    """
+    pairs = [(-1, -1), *aligned(words, template)]
+    while len(pairs) > 1 and pairs[-1][0] - pairs[-2][0] > 2 * (pairs[-1][1] - pairs[-2][1]) + 8:
+        pairs.pop()
+    return [x for x, _ in pairs[1:]]
+
+
+def matches(words: np.ndarray, begins: np.ndarray, templates: dict[int, dict[tuple, list]], least: float) -> list[tuple]:
+    """(license, first word, end, coverage) of each license, in order. Where several overlap, that with most words counts.
 
-    Words are numbers, 0 for those in no template. A stretch is at most half as long again as the template, and only
-    one that holds enough of the template's words, in any order, is aligned.
+    Words are numbers, 0 for those in no template. ``begins`` tells which words start telling ones, ``templates`` has
+    by that word and by all telling ones the license, the words before, backwards, and the words after.
     """
-    need, longest = least * len(template), len(template) * 3 // 2
-    counts = Counter(template.tolist())
-    places = np.flatnonzero(np.isin(words, template))
-    out, have, shared, first, done = [], Counter(), 0, 0, 0
-    for last, place in enumerate(places.tolist()):
-        if place < done:  # within the match before
-            first = last + 1
-            continue
-        word = int(words[place])
-        have[word] += 1
-        shared += have[word] <= counts[word]
-        while places[first] <= place - longest:
-            gone = int(words[places[first]])
-            shared -= have[gone] <= counts[gone]
-            have[gone] -= 1
-            first += 1
-        if shared < need:
-            continue
-        start = int(places[first])
-        pairs = aligned(words[start : start + longest].tolist(), template.tolist())
-        if len(pairs) >= need:
-            done = start + pairs[-1][0] + 1
-            out.append((start + pairs[0][0], done, len(pairs) / len(template)))
-            have, shared, first = Counter(), 0, last + 1
-    return out
+    found = []
+    for at in np.flatnonzero(begins[words]).tolist():
+        for telling, of in templates[int(words[at])].items():
+            end = at + len(telling)
+            if tuple(words[at:end].tolist()) != telling:
+                continue
+            for name, before, after in of:
+                size = len(before) + len(telling) + len(after)
+                sides = [(words[max(0, at - len(before) * 3 // 2) : at][::-1], before), (words[end : end + len(after) * 3 // 2], after)]
+                most = len(telling) + sum((Counter(side.tolist()) & Counter(b)).total() for side, b in sides)
+                if most < least * size:
+                    continue
+                left, right = (near(side.tolist(), b) for side, b in sides)
+                n = len(left) + len(telling) + len(right)
+                # Half of the other words have to match too: a name alone is a mention, not a notice.
+                if n >= least * size and 2 * (n - len(telling)) >= size - len(telling):
+                    found.append((n, n / size, at - 1 - left[-1] if left else at, end + right[-1] + 1 if right else end, name))
+    out = []
+    for n, coverage, first, end, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+        if all(end <= other[1] or first >= other[2] for other in out):
+            out.append((name, first, end, coverage))
+    return sorted(out, key=lambda x: x[1])
 
 
 def found(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, templates: Iterable[Template] | None = None, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id``, ``license``, ``first_word``, ``end_word`` and ``coverage`` of every license text in every document.
 
     Words are counted from 0 between white space, ends exclusive. Texts without a license, null and empty ones give
-    no row. Case and marks around words don't matter.
+    no row. Case and marks around words don't matter, nor do marks between them, as in comments.
     """
     numbers: dict[str, int] = {}
-    coded = {}
-    for name, text in templates.items():
-        words = [w for w in map(normal, text.split()) if w]
-        coded[name] = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words])
+    coded = defaultdict(lambda: defaultdict(list))
+    for name, *parts in known_templates() if templates is None else templates:
+        before, telling, after = ([numbers.setdefault(w, len(numbers) + 1) for w in part] for part in parts)
+        coded[telling[0]][tuple(telling)].append((name, before[::-1], after))
+    coded = {first: dict(of) for first, of in coded.items()}
+    begins = np.isin(np.arange(len(numbers) + 1), list(coded))
 
     def run(batches):
-        number = WordCache(lambda word: numbers.get(normal(word), 0))
+        number = WordCache(lambda word: numbers.get(w, 0) if (w := normal(word)) else -1)
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text")):
                 split = text.as_py().split()
                 words = np.fromiter(map(number.__getitem__, split), np.int64, len(split))
-                for name, template in coded.items():
-                    rows += [(i, name, *match) for match in matches(words, template, least)]
+                places = np.flatnonzero(words >= 0)
+                for name, first, end, coverage in matches(words[places], begins, coded, least):
+                    rows.append((i, name, int(places[first]), int(places[end - 1]) + 1, coverage))
             of, *columns = zip(*rows) if rows else [()] * 5
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
