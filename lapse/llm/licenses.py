@@ -7,7 +7,9 @@ coverage is the share of the license's words that found a partner.
 Licenses differ in few words, so every template has words that tell its license from others, such as its name and
 version. They must stand in the document one after the other; the alignment starts from them.
 
-``license_texts`` holds the text of the MIT license and, in ``notices.json``, the names by which notices refer to licenses.
+``license_texts`` holds the full texts of Apache 2.0, Artistic 1.0, BSD (2, 3 and 4 clauses), CC0, CC BY-SA 4.0, GFDL
+1.2 and 1.3, GPL 1 to 3, ISC, LGPL 2 to 3, MIT, MPL 1.1 and 2.0, NCSA and OFL 1.1. Its ``notices.json`` has file headers
+and the names by which notices refer to these licenses, to AGPL 3 and to all Creative Commons licenses since 2.0.
 A notice without a known version gives the family alone, such as ``GPL``.
 """
 
