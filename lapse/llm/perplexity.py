@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 from math import log
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,11 +81,12 @@ def trained(texts: DataFrame) -> DataFrame:
     return kept(probabilities.join(reduce(DataFrame.union, rests), "gram", "full"))
 
 
-def word_score(word: str, p: dict[str, float], rest: dict[str, float], before: set[str] | None) -> float:
-    """Log probability of a word's characters, or only of those after a character in ``before``."""
+def word_score(word: str, p: dict[str, float], rest: dict[str, float], part: tuple[int, int] = (0, 1)) -> float:
+    """Log probability of those of a word's characters whose prediction belongs to a shard, given as (shard, shards)."""
+    shard, shards = part
     word, score = _padded(word), 0.0
     for i in range(ORDER - 1, len(word)):
-        if before is not None and word[i - 1] not in before:
+        if shards > 1 and crc32(word[i - 1].encode()) % shards != shard:
             continue
         share = 1.0
         for start in range(i - ORDER + 1, i + 1):
@@ -97,25 +99,27 @@ def word_score(word: str, p: dict[str, float], rest: dict[str, float], before: s
     return score
 
 
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, size: int = SHARD) -> DataFrame:
     """``doc_id`` and ``perplexity`` by character of each document's whole text; null without words.
 
-    Rows that repeat an id are scored as one text.
+    Rows that repeat an id are scored as one text. A shard holds about ``size`` n-grams.
     """
-    previous = F.when(F.length("gram") > 1, F.substring(F.expr("substring(gram, 1, length(gram) - 1)"), -1, 1))
-    # A context is looked up with its own last character before the prediction, a whole n-gram with its last but one.
-    shards = -(-model.count() // SHARD) or 1
+    # A prediction belongs to the shard of the character before it, seen or not. Single characters and the empty
+    # context may be needed after any character, so every shard has them.
+    last_but_one, last = F.expr("substring(gram, length(gram) - 1, 1)"), F.substring("gram", -1, 1)
+    shards = -(-model.count() // size) or 1
     scored = None
     for shard in range(shards):
-        mine = lambda c: F.coalesce(F.pmod(F.xxhash64(c), F.lit(shards)) == shard, F.lit(True))
+        mine = lambda c: F.crc32(F.encode(c, "UTF-8")) % shards == shard
         rows = model.select(
-            "gram", F.when(mine(previous), F.col("p")).alias("p"), F.when(mine(F.substring("gram", -1, 1)), F.col("rest")).alias("rest")
+            "gram",
+            F.when((F.length("gram") == 1) | mine(last_but_one), F.col("p")).alias("p"),
+            F.when((F.length("gram") == 0) | mine(last), F.col("rest")).alias("rest"),
         )
         held = rows.where("p IS NOT NULL OR rest IS NOT NULL").toPandas()
         p = dict(held[held["p"].notna()][["gram", "p"]].itertuples(index=False))
         rest = dict(held[held["rest"].notna()][["gram", "rest"]].itertuples(index=False))
-        before = None if shards == 1 else {gram[-1:] for gram in rest}
-        shared = docs.sparkSession.sparkContext.broadcast((p, rest, before))
+        shared = docs.sparkSession.sparkContext.broadcast((p, rest, (shard, shards)))
 
         def run(batches, shared=shared):
             words = WordCache(lambda word: word_score(word, *shared.value))
@@ -133,8 +137,8 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
         part = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, score double, size bigint")
         scored = part if scored is None else scored.union(part)
     # Every shard has counted all characters.
-    size = F.sum("size") / shards
-    return scored.groupBy("doc_id").agg(F.when(size > 0, F.exp(-F.sum("score") / size)).alias("perplexity"))
+    length = F.sum("size") / shards
+    return scored.groupBy("doc_id").agg(F.when(length > 0, F.exp(-F.sum("score") / length)).alias("perplexity"))
 
 
 def judged(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
