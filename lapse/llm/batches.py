@@ -69,18 +69,24 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def may_contain(members: DataFrame, column: str) -> Callable[[str], Column]:
-    """A filter that passes every hash in ``members``, and few others while there are fewer members than bits.
-
-    It spares rows without a partner a shuffle before a join. The join still decides, so more members than bits
-    cost time but change nothing.
-    """
+def member_bits(members: DataFrame, column: str) -> np.ndarray:
+    """A bit for each remainder of a hash by ``FILTER_BITS``, set where ``members`` has one."""
     bit = F.pmod(column, F.lit(FILTER_BITS)) + 1
     rows = members.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
     size = FILTER_BITS // 8
     bits = np.zeros(size, np.uint8)
     for part, values in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit"))).collect():
         bits[(part - 1) * len(values) : part * len(values)] = np.frombuffer(values, np.uint8)
+    return bits
+
+
+def may_contain(members: DataFrame, column: str) -> Callable[[str], Column]:
+    """A filter that passes every hash in ``members``, and few others while there are fewer members than bits.
+
+    It spares rows without a partner a shuffle before a join. The join still decides, so more members than bits
+    cost time but change nothing.
+    """
+    bits = member_bits(members, column)
     shared = members.sparkSession.sparkContext.broadcast(bits)
 
     @F.pandas_udf("boolean")

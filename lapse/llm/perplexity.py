@@ -1,8 +1,9 @@
 """Judge documents by how well a language model of trusted text predicts them.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing over the characters of words. Counts of
+The model is an interpolated n-gram model with modified Kneser-Ney smoothing over the words of whole texts; words are
+spelled by a model of the same kind over their characters, so that unseen ones have a probability too. Counts of
 all trusted documents are combined by n-gram; joins of each order's counts with their contexts and with the next lower
-order turn them into probabilities. The model is cut into shards by the character before the predicted one, so that
+order turn them into probabilities. The spelling model is cut into shards by the character before the predicted one, so that
 every prediction needs one shard only and a task never holds more than a shard.
 """
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse.llm import word_ngrams
 from lapse.llm.batches import WordCache, kept, may_contain
 
 ORDER = 4
@@ -99,10 +101,10 @@ def word_score(word: str, p: dict[str, float], rest: dict[str, float], part: tup
     return score
 
 
-def perplexities(docs: DataFrame, model: DataFrame, size: int = SHARD) -> DataFrame:
-    """``doc_id`` and ``perplexity`` by character of each document's whole text; null without words.
+def spelled(docs: DataFrame, model: DataFrame, size: int = SHARD) -> DataFrame:
+    """``doc_id``, the log probability ``score`` of its words' characters, and ``size``, their number, in parts to add up.
 
-    Rows that repeat an id are scored as one text. A shard holds about ``size`` n-grams.
+    A shard holds about ``size`` n-grams.
     """
     # A prediction belongs to the shard of the character before it, seen or not. Single characters and the empty
     # context may be needed after any character, so every shard has them.
@@ -121,14 +123,14 @@ def perplexities(docs: DataFrame, model: DataFrame, size: int = SHARD) -> DataFr
         rest = dict(held[held["rest"].notna()][["gram", "rest"]].itertuples(index=False))
         shared = docs.sparkSession.sparkContext.broadcast((p, rest, (shard, shards)))
 
-        def run(batches, shared=shared):
+        def run(batches, shared=shared, first=shard == 0):
             words = WordCache(lambda word: word_score(word, *shared.value))
             for batch in batches:
                 scores, sizes = [], []
                 for text in batch.column("text"):
                     split = (text.as_py() or "").split()
                     scores.append(sum(map(words.__getitem__, split)))
-                    sizes.append(sum(map(len, split)) + len(split))
+                    sizes.append((sum(map(len, split)) + len(split)) if first else 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(sizes, pa.int64())], ["doc_id", "score", "size"]
                 )
@@ -136,8 +138,18 @@ def perplexities(docs: DataFrame, model: DataFrame, size: int = SHARD) -> DataFr
         key = docs.schema["doc_id"].dataType.simpleString()
         part = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, score double, size bigint")
         scored = part if scored is None else scored.union(part)
-    # Every shard has counted all characters.
-    length = F.sum("size") / shards
+    return scored
+
+
+def perplexities(docs: DataFrame, model: DataFrame, weights: DataFrame | None = None, size: int = SHARD) -> DataFrame:
+    """``doc_id`` and ``perplexity`` by character of each document's whole text; null without words.
+
+    Rows that repeat an id are scored as one text. Without ``weights`` of word n-grams only the spelling counts.
+    """
+    scored = spelled(docs, model, size)
+    if weights is not None:
+        scored = scored.union(word_ngrams.scored(docs, weights).withColumn("size", F.lit(0).cast("bigint")))
+    length = F.sum("size")
     return scored.groupBy("doc_id").agg(F.when(length > 0, F.exp(-F.sum("score") / length)).alias("perplexity"))
 
 
@@ -152,9 +164,12 @@ def judged(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> Data
     ids = kept(trusted.select("doc_id", F.xxhash64("doc_id").alias("hash")).where("doc_id IS NOT NULL").distinct())
     learn = F.pmod("hash", F.lit(4)) > 0
     texts = docs.select("doc_id", "text").where(may_contain(ids.where(learn), "hash")(F.xxhash64("doc_id")))
-    model = trained(texts.join(ids.where(learn), "doc_id", "left_semi"))
+    texts = kept(texts.join(ids.where(learn), "doc_id", "left_semi"))
+    model = trained(texts)
+    spelling = spelled(word_ngrams.vocabulary(texts), model).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    weights = word_ngrams.weights(texts, spelling.withColumnRenamed("doc_id", "word"), _discounts)
     languages = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    scores = kept(perplexities(docs, model).join(languages, "doc_id"))
+    scores = kept(perplexities(docs, model, weights).join(languages, "doc_id"))
     good = scores.join(ids.where(~learn), "doc_id", "left_semi")
     highest = F.percentile_approx("perplexity", quantile, 10_000).alias("highest")
     overall = good.agg(highest).first()[0]
