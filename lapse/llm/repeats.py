@@ -1,10 +1,8 @@
 """Remove long passages that occur more than once, exactly and across all documents.
 
-A byte goes if a string of 400 bytes that covers it also starts anywhere else. The method follows the
-difference-cover construction of suffix arrays: order a sample of places, name equal ones alike, settle the rest
-by the names, and compare neighbours. Its sample is chosen by content instead of by the place's remainder: in every
-400 bytes, the stretch of 200 with the least hash is the anchor. Equal strings have their anchors at equal distances,
-as a difference cover promises for fixed remainders, but one place in a hundred suffices instead of two in three.
+A byte goes if a string of 400 bytes that covers it also starts anywhere else. No suffixes are
+sorted: strings are compared by hashes, from anchors chosen by content. In every 400 bytes, the stretch of 200 with
+the least hash is the anchor, so equal strings have their anchors at equal distances.
 
 1. Sample. All places that share an anchor form a segment, named by its anchor and its content. Segments with the
    same name are repeats.
