@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapse.llm import (
     bpe,
+    collocations,
     licenses,
+    mixing,
     near_duplicates,
     packing,
     perplexity,
@@ -17,6 +19,7 @@ from lapse.llm import (
     secrets,
     sharding,
     vector_search,
+    whitening,
 )
 from lapse.llm.batches import read_table
 
@@ -75,3 +78,18 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices and texts in every document."""
     return licenses.found(read_table(spark, sf_dir, "documents"))
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 16 strongest components of every vector without correlations, for fair distances and smaller indexes."""
+    return whitening.components(read_table(spark, sf_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together, for vocabularies and for finding boilerplate."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a training mix takes, so that each source has its target share."""
+    return mixing.mixed(read_table(spark, sf_dir, "documents"))
