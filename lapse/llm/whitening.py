@@ -19,6 +19,8 @@ from lapse.llm.batches import kept, lists
 
 #: Larger entries would not fit the sums of a task, so they count as not finite.
 LARGEST = 1e15
+#: Vectors that a task sums up at least, so that it reads more than it sends.
+LEAST = 10_000
 COLUMNS = "id {id}, deviation decimal(38,0), whitened array<double>"
 
 
@@ -87,6 +89,7 @@ def fitted(points: DataFrame, components: int = 16) -> Whitening | None:
     if first is None:
         return None
     dims, n = first[0], points.count()
+    points = points.coalesce(-(-n // LEAST))
     sums = [int(v) for v in _summed(points, dims, lambda x: _exact(x, int(abs(x).max())).sum(0), "decimal(38,0)")]
     centre, rest = np.array([s // n for s in sums]), np.array([s % n for s in sums])
     squares = [int(v) for v in _summed(points, dims, lambda x: _squares(x - centre), "decimal(38,0)")]
@@ -114,6 +117,7 @@ def identity_error(points: DataFrame, whitening: Whitening) -> float:
         z = whitening.apply(x)
         return np.concatenate([z.sum(0), (z.T @ z).ravel()])
 
+    points = points.coalesce(-(-whitening.n // LEAST))
     sums = _summed(points, len(whitening.centre), part, "double").astype(float) / whitening.n
     size = len(whitening.explained)
     means, products = sums[:size], sums[size:].reshape(size, size)
