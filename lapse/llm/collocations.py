@@ -4,9 +4,9 @@ Phrases are mined by the partition method (SON): the corpus is cut into shards,
 support lowered in proportion to its share of the words. A phrase that is frequent in the whole corpus is so in at least
 one shard, so the union of the shards' phrases misses none; a second pass counts them all exactly.
 
-A shard holds a fixed number of words, so its task needs the same memory at every size. The larger the corpus, the lower
-the support of a shard. Once it is 1, every phrase passes on to the second pass, whose rows still grow only in
-proportion to the corpus.
+The number of shards follows from the support, so that a phrase has to occur some four times in a shard. A task holds one
+shard at a time, so shards have a largest size. In a corpus of more than about a hundred of these, the support of a shard
+is 1: every phrase passes on to the second pass, which takes more room but gives the same result.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ from pyspark.sql.window import Window
 
 from lapse.llm.batches import FILTER_BITS, kept, member_bits
 
-#: Words of one shard, about: what a task holds at a time.
-SHARD = 4_000_000
+#: The most words of one shard, about: what a task holds at a time.
+SHARD = 6_000_000
+#: Occurrences that make a phrase frequent in a shard, as far as the largest size allows.
+LOCAL_SUPPORT = 4
+#: Up to so many languages, their totals are sent to every task.
+FEW = 10_000
 LONGEST = 5
 WORD = r"[^ \t.,;:!?\n-\r]+"
 #: A-Z become lower case, tabs spaces, and all marks that end a piece line feeds.
@@ -54,6 +58,13 @@ class Shard:
         self.texts[lang, total].append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
+    def join(self, other: Shard) -> None:
+        """Take in the documents of another shard."""
+        numbers = np.fromiter(map(self.numbers.__getitem__, other.numbers), np.int32, len(other.numbers))
+        for key, parts in other.texts.items():
+            self.texts[key] += [numbers[part] for part in parts]
+        self.size += other.size
+
     def languages(self) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
         """Each language, its words in the whole corpus, and the numbers and hashes of its words here."""
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))
@@ -62,16 +73,20 @@ class Shard:
             yield lang, total, words, hashes[words] ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    shard = Shard()
+def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Shard]:
+    """Shards of about ``most`` words. A small rest joins the one before it, as it would have hardly any support to go by."""
+    full, shard = None, Shard()
     for batch in batches:
         for lang, total, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "total", "text"))):
             shard.add(lang, total, text)
-            if shard.size >= SHARD:
-                yield shard
-                shard = Shard()
-    if shard.size:
-        yield shard
+            if shard.size >= most:
+                if full:
+                    yield full
+                full, shard = shard, Shard()
+    if full and shard.size < most / 2:
+        full.join(shard)
+        shard = Shard()
+    yield from (s for s in (full, shard) if s and s.size)
 
 
 def _longer(hashes: np.ndarray, words: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +95,9 @@ def _longer(hashes: np.ndarray, words: np.ndarray, fits: np.ndarray) -> tuple[np
     return hashes[:-1] * MIX + words[length:], fits[:-1] & fits[1:]
 
 
-def _mined(batches: Iterator[pa.RecordBatch], support: int) -> Iterator[pa.RecordBatch]:
+def _mined(batches: Iterator[pa.RecordBatch], most: int, support: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the phrases that are frequent within a shard, for its share of the support."""
-    for shard in _shards(batches):
+    for shard in _shards(batches, most):
         for _, total, numbers, words in shard.languages():
             least = max(1, -(-support * int((numbers > 0).sum()) // total))
             hashes, fits = words, numbers > 0
@@ -97,9 +112,9 @@ def _mined(batches: Iterator[pa.RecordBatch], support: int) -> Iterator[pa.Recor
                 hashes, fits = _longer(hashes, words, fits & near[hashes >> np.uint64(40)])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], most: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The phrases of each shard whose hash is among ``bits``, with their counts."""
-    for shard in _shards(batches):
+    for shard in _shards(batches, most):
         names = np.array([*shard.numbers], object)
         for lang, _, numbers, words in shard.languages():
             hashes, fits = words, numbers > 0
@@ -125,13 +140,16 @@ def frequent_phrases(docs: DataFrame, support: int = 100, lang_col: str = "lang"
     texts = docs.select(F.coalesce(docs[lang_col], F.lit("und")).alias("lang"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     totals = kept(texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("long").alias("total")).where("total > 0"))
     words = totals.agg(F.sum("total")).first()[0] or 0
-    # Small files are read together, as tiny shards would have no support to go by.
+    most = min(SHARD, words * LOCAL_SUPPORT // support + 1)
+    if totals.count() <= FEW:
+        totals = F.broadcast(totals)
+    # Small files are read together, for shards of that size.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-words // SHARD))
     rows = texts.join(totals, "lang").select("lang", "total", F.col("text").cast("binary").alias("text")).coalesce(tasks)
 
-    bits = member_bits(rows.mapInArrow(lambda batches: _mined(batches, support), "hash long"), "hash")
+    bits = member_bits(rows.mapInArrow(lambda batches: _mined(batches, most, support), "hash long"), "hash")
     shared = docs.sparkSession.sparkContext.broadcast(bits)  # 8 MB, whatever the number of phrases
-    counts = rows.mapInArrow(lambda batches: _counted(batches, shared.value), "lang string, phrase string, words int, a long")
+    counts = rows.mapInArrow(lambda batches: _counted(batches, most, shared.value), "lang string, phrase string, words int, a long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= support).join(totals, "lang")
 
 
