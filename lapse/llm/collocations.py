@@ -66,10 +66,12 @@ class Shard:
         self.size += other.size
 
     def languages(self) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
-        """Each language, its words in the whole corpus, and the numbers and hashes of its words here."""
+        """Each language, its words in the whole corpus, and the numbers and hashes of its words here. Empties the shard."""
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))
-        for (lang, total), parts in self.texts.items():
+        while self.texts:
+            (lang, total), parts = self.texts.popitem()
             words = np.concatenate(parts)
+            del parts
             yield lang, total, words, hashes[words] ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
 
 
@@ -119,7 +121,7 @@ def _counted(batches: Iterator[pa.RecordBatch], most: int, bits: np.ndarray) ->
         for lang, _, numbers, words in shard.languages():
             hashes, fits = words, numbers > 0
             for length in range(1, LONGEST + 1):
-                at = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
+                at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int32)
                 fits = fits & (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
                 places = np.flatnonzero(fits)
                 _, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
