@@ -14,8 +14,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapse.plans import carts
 from lapse.plans import feature_table as ft
 from lapse.plans import features as fe
+from lapse.plans import purchases as pu
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
 from lapse.plans import trends as tr
@@ -205,3 +207,24 @@ def signup_cohort_churn(spark: SparkSession, path: str) -> DataFrame:
     cohort = sn.churn_cohort(tables.customers, tables.orders, clock)
     labels = sn.churn_labels(tables.customers, tables.orders, clock)
     return sg.signup_cohort_churn(cohort.join(labels, "customer_id"))
+
+
+# ---------------------------------------------------------------- purchase histories
+
+
+def churn_cycles(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's active cycles, parted by lapses of more than 45 days: who churns, returns and churns again."""
+    orders = load_tables(spark, path).orders
+    return pu.churn_cycles(orders, sn.latest_order_time(orders))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    """Retention by month of first purchase: who bought again in each month since, and for how much."""
+    orders = load_tables(spark, path).orders
+    return pu.repeat_purchase_cohorts(orders, sn.latest_order_time(orders))
+
+
+def cart_intent(spark: SparkSession, path: str) -> DataFrame:
+    """Products each customer put in the cart by the cutoff: bought since, or still waiting there."""
+    tables, clock = _open(spark, path)
+    return carts.cart_intent(tables.events, tables.orders, tables.order_items, tables.variants, clock)

@@ -273,7 +273,7 @@ def device_diversity(sessions: DataFrame, devices: DataFrame, clock: Clock) -> D
 
 # ---------------------------------------------------------------- click events
 
-def _earliest_present(col: str) -> F.Column:
+def earliest_present(col: str) -> F.Column:
     """``col`` on the earliest-received copy that has a value; ``min_by`` keeps this a hash aggregate."""
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("received_at"))).alias(col)
 
@@ -283,14 +283,14 @@ _TYPE_CODES = {t: i + 1 for i, t in enumerate(FUNNEL_TYPES.values())}
 _CODE_BITS = 8
 
 
-def _earliest_type_code() -> F.Column:
-    """Code of the event type on the earliest-received copy that has one.
+def earliest_type_code(codes: dict[str, int] = _TYPE_CODES) -> F.Column:
+    """Code of the event type on the earliest-received copy that has one; 0 for types without a code.
 
     The code is packed under the arrival time into one long, so the earliest
     copy wins a plain ``min`` (a fixed-width, hash-aggregated buffer).
     """
     code = F.lit(0)
-    for t, c in _TYPE_CODES.items():
+    for t, c in codes.items():
         code = F.when(F.col("event_type") == F.lit(t), F.lit(c)).otherwise(code)
     arrival = epoch_micros(F.col("received_at"))
     packed = F.when(F.col("event_type").isNotNull(), arrival * _CODE_BITS + code)
@@ -306,7 +306,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
     rows, never on their order or partitioning.
     """
     return events.groupBy("event_id").agg(
-        _earliest_present("customer_id"), _earliest_present("product_id"), _earliest_type_code())
+        earliest_present("customer_id"), earliest_present("product_id"), earliest_type_code())
 
 
 def event_funnel(events: DataFrame, clock: Clock) -> DataFrame:

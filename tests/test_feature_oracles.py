@@ -8,6 +8,7 @@ from lapse import jobs
 from lapse import model_jobs as mj
 from lapse.operators import prepare_sql as PS
 from lapse.operators.correlation import correlated_pairs_sql
+from lapse.plans import purchases_sql as P
 from lapse.plans import snapshot_sql as S
 from lapse.plans import trends_sql as TS
 from lapse.plans.feature_table import NUMERIC_FEATURES
@@ -27,6 +28,9 @@ CASES = {
     "activity_trend": (jobs.activity_trend, TS.ACTIVITY_TREND_SQL),
     "decayed_activity": (jobs.decayed_activity, TS.DECAYED_ACTIVITY_SQL),
     "engagement_consistency": (jobs.engagement_consistency, TS.ENGAGEMENT_CONSISTENCY_SQL),
+    "churn_cycles": (jobs.churn_cycles, P.CHURN_CYCLES_SQL),
+    "repeat_purchase_cohorts": (jobs.repeat_purchase_cohorts, P.REPEAT_PURCHASE_COHORTS_SQL),
+    "cart_intent": (jobs.cart_intent, P.CART_INTENT_SQL),
     "missing_indicators": (mj.missing_indicators, PS.MISSING_INDICATORS_SQL),
     "impute_features": (mj.impute_features, PS.IMPUTE_FEATURES_SQL),
     "one_hot_attributes": (mj.one_hot_attributes, PS.ONE_HOT_ATTRIBUTES_SQL),
