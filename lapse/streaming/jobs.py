@@ -2,43 +2,71 @@
 
 Each job reads its source as a stream with the declared schema, keeps its
 running aggregates in the streaming state store (checkpointed, so a restart
-after a stop neither loses nor double-counts input), and upserts the changed
-rows of every micro-batch into a keyed result table.
+after a stop neither loses nor double-counts input), and adds what each
+micro-batch changes to its result table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapse.functions.time import elapsed_seconds
 from lapse.plans.features import FUNNEL_TYPES
 from lapse.plans.snapshot import FAILED, is_paid
+from lapse.streaming.batches import BatchTable, TotalsTable
 from lapse.streaming.sources import read_table_stream
 from lapse.streaming.upsert import KeyedTable
 
 EVENT_COLUMNS = ["event_id", "customer_id", "event_time", "event_type", "product_id", "received_at"]
 
 
-def deduplicated_events(events: DataFrame) -> DataFrame:
-    """One row per event_id: the copy with the earliest received_at (all copies share the other fields)."""
-    first = F.min(F.struct(*[F.col(c) for c in ["received_at", *EVENT_COLUMNS[1:5]]]))
-    return events.groupBy("event_id").agg(first.alias("_e")).select(
-        "event_id", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS[1:5]], F.col("_e.received_at").alias("received_at"))
+def new_events(events: DataFrame) -> DataFrame:
+    """Each event once, in the batch that brings its first copy; of several copies there, the earliest received.
 
+    The state holds when an event was first and last seen, by the batch's own time. Both are now only in its first
+    batch, so later repeats emit nothing, however late they arrive.
+    """
+    fields = ["received_at", *EVENT_COLUMNS[1:5]]
+    seen = events.withColumn("_batch", F.current_timestamp()).groupBy("event_id").agg(
+        F.min(F.struct(*fields)).alias("_e"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return seen.withColumn("_now", F.current_timestamp()).where("_first = _now AND _last = _now").select(
+        "event_id", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
 
-def daily_funnel(events: DataFrame) -> DataFrame:
-    """Per customer and event date: funnel counts over distinct events (late events update their own date)."""
-    counts = [F.count_if(F.col("event_type") == F.lit(t)).cast("bigint").alias(n) for n, t in FUNNEL_TYPES.items()]
-    return (
-        events.where(F.col("customer_id").isNotNull())
-        .dropDuplicates(["event_id"])
-        .groupBy("customer_id", F.to_date("event_time").alias("event_date"))
-        .agg(*counts, F.count(F.lit(1)).cast("bigint").alias("all_events"))
-    )
+
+def _resolved(copies: Column) -> Column:
+    """Customer, date and type of an event: of each, the earliest received value that is not null."""
+    def earliest(field: str) -> Column:
+        present = F.filter(copies, lambda c: c[field].isNotNull())
+        return F.array_min(F.transform(present, lambda c: F.struct(c["received_at"], c[field].alias("value"))))["value"]
+
+    return F.struct(earliest("customer_id").alias("customer_id"), F.to_date(earliest("event_time")).alias("event_date"),
+                    earliest("event_type").alias("event_type"))
+
+
+def funnel_changes(events: DataFrame) -> DataFrame:
+    """What each batch changes in the daily funnel counts of customers: ``was`` and ``now`` of every event it touches.
+
+    A later copy may fill an event's gaps or correct them, so the state keeps an event's differing copies with the time
+    of their batch. Those of earlier batches tell how the event was counted until now.
+    """
+    copy = F.struct("received_at", "customer_id", "event_time", "event_type", "batch")
+    copies = events.withColumn("batch", F.current_timestamp()).groupBy("event_id").agg(F.collect_set(copy).alias("copies"))
+    earlier = F.filter("copies", lambda c: c["batch"] != F.col("_now"))
+    return copies.withColumn("_now", F.current_timestamp()).select(_resolved(earlier).alias("was"), _resolved(F.col("copies")).alias("now"))
+
+
+def as_totals(changes: DataFrame) -> DataFrame:
+    """Funnel counts to add for each customer and date, negative where an event is counted elsewhere from now on."""
+    signed = changes.where("NOT was <=> now").select(F.inline(F.array(
+        F.struct("was.*", F.lit(-1).alias("sign")), F.struct("now.*", F.lit(1).alias("sign")))))
+    counts = [F.sum(F.when(F.col("event_type") == F.lit(t), F.col("sign")).otherwise(0)).alias(n) for n, t in FUNNEL_TYPES.items()]
+    return signed.where("customer_id IS NOT NULL").groupBy("customer_id", "event_date").agg(*counts, F.sum("sign").alias("all_events"))
 
 
 def order_activity(orders: DataFrame) -> DataFrame:
@@ -70,32 +98,49 @@ def session_activity(sessions: DataFrame) -> DataFrame:
     )
 
 
-def start_upsert_stream(aggregated: DataFrame, table: KeyedTable, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(table.upsert)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+@dataclass(frozen=True)
+class StreamJob:
+    """A source table, what is computed from it, and the table that its batches go to."""
+
+    source: str
+    transform: Callable[[DataFrame], DataFrame]
+    table: Callable[[SparkSession, str], KeyedTable | BatchTable]
+    write: Callable[[KeyedTable | BatchTable, DataFrame, int], None]
+
+
+def _upserts(source: str, transform: Callable[[DataFrame], DataFrame], keys: list[str]) -> StreamJob:
+    return StreamJob(source, transform, lambda spark, path: KeyedTable(spark, path, keys), KeyedTable.upsert)
 
 
 STREAMS = {
-    "session_event_ingest": ("session_events", deduplicated_events, ["event_id"]),
-    "streaming_event_funnel": ("session_events", daily_funnel, ["customer_id", "event_date"]),
-    "streaming_order_activity": ("shop_orders", order_activity, ["customer_id"]),
-    "streaming_session_activity": ("sessions", session_activity, ["customer_id"]),
+    "session_event_ingest": StreamJob("session_events", new_events, BatchTable, BatchTable.add),
+    "streaming_event_funnel": StreamJob(
+        "session_events", funnel_changes, lambda spark, path: TotalsTable(spark, path, ["customer_id", "event_date"]),
+        lambda table, changes, batch_id: table.add(as_totals(changes), batch_id)),
+    "streaming_order_activity": _upserts("shop_orders", order_activity, ["customer_id"]),
+    "streaming_session_activity": _upserts("sessions", session_activity, ["customer_id"]),
 }
 
 
 def run_stream(spark: SparkSession, name: str, source_path: str, target: str, checkpoint: str,
                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start one of the streaming jobs; with ``available_now`` it stops once the input is drained."""
-    table_name, transform, keys = STREAMS[name]
-    stream = read_table_stream(spark, source_path, table_name, max_files_per_trigger)
-    return start_upsert_stream(transform(stream), KeyedTable(spark, target, keys), checkpoint, available_now)
+    job = STREAMS[name]
+    table = job.table(spark, target)
+    rows = job.transform(read_table_stream(spark, source_path, job.source, max_files_per_trigger))
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: job.write(table, batch, batch_id))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_results(spark: SparkSession, name: str, target: str) -> DataFrame:
+    """The current result table of one of the streaming jobs."""
+    return STREAMS[name].table(spark, target).read()
 
 
 def run_to_completion(spark: SparkSession, name: str, source_path: str, root: str,
@@ -106,4 +151,4 @@ def run_to_completion(spark: SparkSession, name: str, source_path: str, root: st
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return KeyedTable(spark, target, STREAMS[name][2]).read()
+    return read_results(spark, name, target)

@@ -7,8 +7,10 @@ FROM session_events ORDER BY event_id, received_at
 
 STREAMING_EVENT_FUNNEL_SQL = """
 WITH ev AS (
-    SELECT DISTINCT ON (event_id) event_id, customer_id, event_time, event_type FROM session_events
-    WHERE customer_id IS NOT NULL ORDER BY event_id, received_at
+    SELECT arg_min(customer_id, received_at) FILTER (customer_id IS NOT NULL) AS customer_id,
+           arg_min(event_time, received_at) FILTER (event_time IS NOT NULL) AS event_time,
+           arg_min(event_type, received_at) FILTER (event_type IS NOT NULL) AS event_type
+    FROM session_events GROUP BY event_id
 )
 SELECT customer_id, event_time::DATE AS event_date,
        count(*) FILTER (WHERE event_type = 'product_view')::BIGINT AS product_views,
@@ -16,7 +18,7 @@ SELECT customer_id, event_time::DATE AS event_date,
        count(*) FILTER (WHERE event_type = 'begin_checkout')::BIGINT AS checkouts,
        count(*) FILTER (WHERE event_type = 'search')::BIGINT AS search_count,
        count(*)::BIGINT AS all_events
-FROM ev GROUP BY customer_id, event_time::DATE
+FROM ev WHERE customer_id IS NOT NULL GROUP BY customer_id, event_time::DATE
 """
 
 STREAMING_ORDER_ACTIVITY_SQL = """

@@ -58,15 +58,10 @@ def _folders(data_dir):
     return out
 
 
-# Copies of one event that disagree (only in the odd tables) reach a stream in no fixed order within a batch.
-STANDARD_ONLY = {"streaming_event_funnel"}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name, tmp_path):
     fn, sql = CASES[name]
-    folders = _folders(data_dir)[:1] if name in STANDARD_ONLY else _folders(data_dir)
-    for k, folder in enumerate(folders):
+    for k, folder in enumerate(_folders(data_dir)):
         got = fn(spark, folder).toPandas()
         con = duck(folder)
         if "FROM features" in sql:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lapse.sources.sinks import publish_table, read_published, write_csv
 from lapse.sources.tables import SCHEMAS, SchemaMismatch, Tables, load_tables
-from lapse.streaming.jobs import STREAMS, run_stream
+from lapse.streaming.batches import TotalsTable
+from lapse.streaming.jobs import read_results, run_stream
 from lapse.streaming.upsert import KeyedTable
 
 
@@ -20,36 +21,81 @@ def _drop_file(spark, pdf, folder, name, scratch):
     os.rename(os.path.join(staging, part), os.path.join(folder, f"{name}.parquet"))
 
 
+def _run_streams(spark, src, root):
+    for name in ("session_event_ingest", "streaming_event_funnel"):
+        run_stream(spark, name, src, root + name, f"{root}{name}-checkpoint").awaitTermination()
+
+
 def test_event_ingest_survives_restart_and_late_repeats(spark, data_dir, scratch):
-    """Two arrivals of files; the second repeats events and brings late ones. No event_id is stored twice."""
+    """Two arrivals of files; the second repeats events and brings late ones. No event_id is stored twice, not even on disk."""
     events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "session_events.parquet"))
-    pdf = events.toPandas()
+    pdf = events.toPandas().sort_values("received_at", ignore_index=True)
     half = len(pdf) // 2
     src = os.path.join(scratch, "src")
     folder = os.path.join(src, "session_events.parquet")
     os.makedirs(folder)
     pdf = pdf.astype({"customer_id": "Int64", "product_id": "Int64"})
     _drop_file(spark, pdf.iloc[:half], folder, "part-0", scratch)
-    target, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
-    for name in ("session_event_ingest", "streaming_event_funnel"):
-        q = run_stream(spark, name, src, target + name, ck + name)
-        q.awaitTermination()
+    target = os.path.join(scratch, "t")
+    _run_streams(spark, src, target)
+    before = _files(target + "session_event_ingest")
     repeats = pdf.iloc[:200].copy()
     repeats["received_at"] = repeats["received_at"] + pd.Timedelta(days=3)
     _drop_file(spark, pd.concat([pdf.iloc[half:], repeats]), folder, "part-1", scratch)
-    for name in ("session_event_ingest", "streaming_event_funnel"):
-        q = run_stream(spark, name, src, target + name, ck + name)
-        q.awaitTermination()
-    ingested = KeyedTable(spark, target + "session_event_ingest", ["event_id"]).read()
-    assert ingested.count() == ingested.select("event_id").distinct().count() == pdf.event_id.nunique()
+    _run_streams(spark, src, target)
+    assert before < _files(target + "session_event_ingest")  # appended, nothing rewritten
+    stored = spark.read.parquet(os.path.join(target + "session_event_ingest", "batches", "*"))
+    assert stored.count() == stored.select("event_id").distinct().count() == pdf.event_id.nunique()
+    ingested = read_results(spark, "session_event_ingest", target + "session_event_ingest")
     earliest = pdf.groupby("event_id").received_at.min()
     got = ingested.select("event_id", "received_at").toPandas().set_index("event_id").received_at
     assert (got.sort_index() == earliest.sort_index()).all()
-    funnel = KeyedTable(spark, target + "streaming_event_funnel", STREAMS["streaming_event_funnel"][2]).read()
+    funnel = read_results(spark, "streaming_event_funnel", target + "streaming_event_funnel")
     distinct = pdf[pdf.customer_id.notna()].drop_duplicates("event_id")
     assert funnel.agg(F.sum("all_events")).first()[0] == len(distinct)
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_funnel_does_not_depend_on_how_copies_arrive(spark, scratch, backwards):
+    """Copies that disagree, one file each: later ones fill gaps, and earlier received ones correct what was counted."""
+    at = pd.Timestamp("2024-01-05 23:59:00")
+    copies = [  # event, customer, minutes after ``at``, type, minutes until received
+        (1, None, 0, "search", 1), (1, 10, 0, None, 2), (1, 11, 0, "add_to_cart", 3),
+        (2, 10, 0, "search", 1), (2, 10, 0, "search", 1), (2, 10, 0, "search", 9),
+        (3, 12, 0, None, 5), (3, 10, 2, None, 4),
+        (4, None, 0, "search", 1),
+        (5, 10, 2, "product_view", 3),
+    ]
+    src = os.path.join(scratch, "src")
+    folder = os.path.join(src, "session_events.parquet")
+    os.makedirs(folder)
+    for k, (event, customer, minutes, kind, wait) in enumerate(reversed(copies) if backwards else copies):
+        row = {"event_id": event, "customer_id": customer, "event_time": at + pd.Timedelta(minutes=minutes), "event_type": kind,
+               "product_id": None, "received_at": at + pd.Timedelta(minutes=wait)}
+        rows = [tuple(None if v is None else v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in row.values())]
+        _drop_file(spark, rows, folder, f"part-{k}", scratch)
+        if k % 3 == 2 or k == len(copies) - 1:  # restarts between
+            query = run_stream(spark, "streaming_event_funnel", src, os.path.join(scratch, "t"), os.path.join(scratch, "ck"), 1)
+            query.awaitTermination()
+    got = {(r[0], str(r[1])): tuple(r)[2:] for r in read_results(spark, "streaming_event_funnel", os.path.join(scratch, "t")).collect()}
+    assert got == {(10, "2024-01-05"): (0, 0, 0, 2, 2), (10, "2024-01-06"): (1, 0, 0, 0, 2)}
+
+
+def test_stopped_writes_leave_totals_right(spark, scratch):
+    batch = lambda *rows: spark.createDataFrame(rows, "k int, n bigint")
+    table = lambda: TotalsTable(spark, scratch, ["k"], sum_after=3)
+    totals = lambda: {r["k"]: r["n"] for r in table().read().collect()}
+    table().add(batch((1, 5), (2, 1)), 0)
+    half = os.path.join(scratch, "batches", "000000000001-half")
+    batch((1, 99)).write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert totals() == {1: 5, 2: 1}
+    for batch_id in range(1, 9):
+        for _ in range(2):  # repeated after a restart
+            table().add(batch((2, -1), (3, 1)), batch_id)
+        assert totals() == {1: 5, 2: 1 - batch_id, 3: batch_id} if batch_id > 1 else {1: 5, 3: 1}
+
+
 def _files(folder) -> set[str]:
     return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files}
 
