@@ -12,7 +12,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import elapsed_days
@@ -42,19 +42,9 @@ FEATURE_COLUMNS = [
 NUMERIC_FEATURES = FEATURE_COLUMNS[5:-1]
 
 
-def build_feature_table(tables: Tables, clock: Clock) -> DataFrame:
-    """Cohort x families -> the 35 columns, in order."""
-    fam = families(tables, clock)
-    paid_facts = fam["orders"].where(F.col("total_orders") > 0)
-    cohort = (
-        tables.customers.where(F.col("created_at") <= clock.T)
-        .join(paid_facts, "customer_id", "inner")
-    )
-    wide = cohort
-    for name in ("lines", "sessions", "events", "refunds", "devices"):
-        wide = wide.join(fam[name], "customer_id", "left")
-    T = clock.T
-    return wide.select(
+def feature_columns(T: Column, label: Column) -> list[Column | str]:
+    """The 35 columns from a customer's attributes and families, as of the cutoff ``T``."""
+    return [
         "customer_id",
         "acquisition_channel",
         "country",
@@ -87,8 +77,22 @@ def build_feature_table(tables: Tables, clock: Clock) -> DataFrame:
         "returned_orders",
         *return_rate_columns(),
         *history_default_columns(),
-        label_expr(F.col("horizon_orders"), clock).alias("churn_label"),
+        label.alias("churn_label"),
+    ]
+
+
+def build_feature_table(tables: Tables, clock: Clock) -> DataFrame:
+    """Cohort x families -> the 35 columns, in order."""
+    fam = families(tables, clock)
+    paid_facts = fam["orders"].where(F.col("total_orders") > 0)
+    cohort = (
+        tables.customers.where(F.col("created_at") <= clock.T)
+        .join(paid_facts, "customer_id", "inner")
     )
+    wide = cohort
+    for name in ("lines", "sessions", "events", "refunds", "devices"):
+        wide = wide.join(fam[name], "customer_id", "left")
+    return wide.select(*feature_columns(clock.T, label_expr(F.col("horizon_orders"), clock)))
 
 
 def churn_feature_table(tables: Tables, months_back: int = 1, horizon_days: int = 45) -> DataFrame:
