@@ -23,13 +23,16 @@ from lapse.operators import metrics as me
 from lapse.operators import prepare as pr
 from lapse.operators import sampling as sa
 from lapse.operators.correlation import correlated_pairs
+from lapse.operators.drift import feature_drift as drift_between
 from lapse.operators.neighbours import minority_label, nearest_neighbours
 from lapse.operators.smote import smote
 from lapse.operators.stats import means_and_deviations
 from lapse.plans import churn_model as cm
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
-from lapse.plans.feature_table import NUMERIC_FEATURES, build_feature_table
+from lapse.plans.feature_table import FEATURE_COLUMNS, NUMERIC_FEATURES, build_feature_table
+from lapse.plans.snapshots import build_snapshots, label_windows
+from lapse.plans.validation import validate_over_time
 from lapse.session import materialize, scratch_path
 from lapse.sources.sinks import filesystem, publish_table, write_csv, write_text
 from lapse.sources.tables import load_tables
@@ -386,3 +389,31 @@ def streaming_session_activity(spark: SparkSession, path: str) -> DataFrame:
 def risk_calibration(spark: SparkSession, path: str) -> DataFrame:
     """Calibration of the stacked model on the holdout: predicted against observed churn per probability decile."""
     return me.calibration_table(holdout_scores(spark, path))
+
+
+# ---------------------------------------------------------------- several snapshots
+
+def rolling_windows(spark: SparkSession, path: str, days: tuple[int, ...] = (30, 45, 90)) -> DataFrame:
+    """Features at one cutoff with churn labels for several windows after it, for choosing the window.
+
+    The cutoff lies three months back, so that windows of up to 90 days are fully observed.
+    """
+    tables = load_tables(spark, path)
+    clock = sn.load_clock(tables, months_back=3)
+    table = build_feature_table(tables, clock).drop("churn_label").join(label_windows(tables, clock, list(days)), "customer_id", "left")
+    labels = [f"churn_label_{d}" for d in days]
+    return table.select(*FEATURE_COLUMNS[:-1], *[F.coalesce(c, F.lit(1)).alias(c) for c in labels])
+
+
+def feature_drift(spark: SparkSession, path: str) -> DataFrame:
+    """How far each feature's distribution has moved since the snapshot a month earlier: when to retrain."""
+    tables = load_tables(spark, path)
+    clocks = [sn.load_clock(tables, months_back=m) for m in (1, 2)]
+    snapshots = materialize(build_snapshots(tables, clocks))
+    current, previous = (snapshots.where(F.col("cutoff_at") == c.T) for c in clocks)
+    return drift_between(current, previous, NUMERIC_FEATURES, FEATURE_COLUMNS[1:5])
+
+
+def time_based_validation(spark: SparkSession, path: str) -> DataFrame:
+    """Train on the snapshot of a year ago and measure every later month: does the model last, and how long?"""
+    return validate_over_time(load_tables(spark, path), trained=13, tested=range(11, 0, -1))

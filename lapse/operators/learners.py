@@ -93,10 +93,11 @@ def with_balanced_weight(df: DataFrame, label: str = "churn_label", weight_col:
 def in_fixed_places(rows: DataFrame) -> DataFrame:
     """The same rows, dealt and ordered by their content alone.
 
-    Trees draw their samples by partition and place. This way they are the same on every cluster.
+    Trees draw their samples by partition and place. This way they are the same on every cluster. A fit runs many short
+    jobs that each pay for every partition, so a partition holds at least 10,000 rows where there are enough.
     """
     n = rows.count()
-    parts = max(-(-n // 200_000), min(32, -(-n // 1_000)), 1)
+    parts = max(-(-n // 200_000), min(32, -(-n // 10_000)), 1)
     return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
