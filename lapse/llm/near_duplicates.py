@@ -31,7 +31,7 @@ MARGIN = 0.16
 BLOCK = 1500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_WORDS = WordCache(xxhash.xxh3_64_intdigest)
+_WORDS = WordCache(xxhash.xxh3_64_intdigest, 100_000)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -23,6 +23,10 @@ from lapse.llm.batches import WordCache, kept, texts_of
 PIECES_PER_GROUP = 20_000
 
 
+#: Words whose ids a process remembers. Workers live on after their tasks, so this memory is missing elsewhere.
+KEPT_WORDS = 100_000
+
+
 class Capacity(NamedTuple):
     """What one sequence may hold. By default only its tokens bind."""
 
@@ -38,14 +42,15 @@ def _word_ids(tokenizer: str) -> WordCache:
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_str(tokenizer).encode
-    parts = WordCache(lambda part: np.array(encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+    parts = WordCache(lambda part: np.array(encode(part, add_special_tokens=False).ids, "<u4").tobytes(), KEPT_WORDS)
 
     def ids(word: str) -> bytes:
         # Letters and the marks after them are tokens of their own, so a word is encoded once for all its endings.
+        # The tokenizer sees lower case, where some letters (İ) end in a combining mark.
         bare = word.rstrip(".,;:!?*%&#$|")
-        return parts[bare] + parts[word[len(bare) :]] if bare[-1:].isalpha() else parts[word]
+        return parts[bare] + parts[word[len(bare) :]] if bare.lower()[-1:].isalpha() else parts[word]
 
-    return WordCache(ids)
+    return WordCache(ids, KEPT_WORDS)
 
 
 def token_pieces(

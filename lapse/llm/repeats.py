@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.batches import kept, lists, may_contain, texts_of
@@ -236,8 +236,16 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     )
 
 
+def as_text(data: Column) -> Column:
+    """Bytes as text, without characters of which only a part is there."""
+    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def digests(docs: DataFrame) -> DataFrame:
-    """Per document how many bytes go, in how many stretches, and the SHA-256 of the rest."""
+    """Per document how many bytes go, in how many stretches, and the rest: its SHA-256, and as text.
+
+    A character that a cut goes through is left out of the text.
+    """
     rest = without_repeats(docs)
     return rest.select(
         "doc_id",
@@ -245,4 +253,5 @@ def digests(docs: DataFrame) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("left")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("left", 256).alias("kept_sha256"),
+        as_text(F.col("left")).alias("kept_text"),
     )
