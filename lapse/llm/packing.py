@@ -18,15 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.batches import WordCache, kept, texts_of
+from lapse.llm.batches import LONGEST_CACHED, WordCache, kept, texts_of
 
 PIECES_PER_GROUP = 20_000
 
 
-#: Words whose ids a process remembers. Workers live on after their tasks, so this memory is missing elsewhere.
-KEPT_WORDS = 100_000
-
-
 class Capacity(NamedTuple):
     """What one sequence may hold. By default only its tokens bind."""
 
@@ -35,22 +31,45 @@ class Capacity(NamedTuple):
     attention: int = 4096 * 4096
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer: str) -> WordCache:
+def _parts(word: str) -> tuple[str, str]:
+    """A word, and the marks at its end if they are tokens of their own, so that it is encoded once for all endings.
+
+    They are so after letters. The tokenizer sees lower case, where some letters (İ) end in a combining mark.
+    """
+    bare = word.rstrip(".,;:!?*%&#$|")
+    return (bare, word[len(bare) :]) if bare.lower()[-1:].isalpha() else (word, "")
+
+
+class _WordIds(WordCache):
     """Ids of a word as little-endian unsigned 32-bit numbers."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer).encode
-    parts = WordCache(lambda part: np.array(encode(part, add_special_tokens=False).ids, "<u4").tobytes(), KEPT_WORDS)
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._encode = Tokenizer.from_str(tokenizer).encode
+        self._known = WordCache(lambda part: self._ids([part])[0])
+        # Few whole words are kept, as they are quickly put together again.
+        super().__init__(lambda word: b"".join(map(self._known.__getitem__, _parts(word))), 100_000)
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        done = self._encode(" ".join(parts), add_special_tokens=False)
+        ids = np.array(done.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in done.offsets), np.int64, len(done.ids))
+        ends = np.searchsorted(starts, np.cumsum([len(part) + 1 for part in parts])) * 4
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def ids(word: str) -> bytes:
-        # Letters and the marks after them are tokens of their own, so a word is encoded once for all its endings.
-        # The tokenizer sees lower case, where some letters (İ) end in a combining mark.
-        bare = word.rstrip(".,;:!?*%&#$|")
-        return parts[bare] + parts[word[len(bare) :]] if bare.lower()[-1:].isalpha() else parts[word]
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode the new words of many texts together, which is faster than one by one."""
+        words = set().union(*texts) - self.keys()
+        new = [*({part for word in words if len(word) <= LONGEST_CACHED for part in _parts(word)} - self._known.keys())]
+        for k in range(0, len(new), 5000):
+            self._known.add(new[k : k + 5000], self._ids(new[k : k + 5000]))
 
-    return WordCache(ids, KEPT_WORDS)
+
+@lru_cache(maxsize=2)
+def _word_ids(tokenizer: str) -> _WordIds:
+    return _WordIds(tokenizer)
 
 
 def token_pieces(
@@ -69,9 +88,10 @@ def token_pieces(
         words = _word_ids(shared.value)
         for batch in batches:
             rows = []
-            for i, text in enumerate(batch.column("text")):
-                split = text.as_py().replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-                ids = b"".join(map(words.__getitem__, split)) + end
+            texts = [text.as_py().replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in batch.column("text")]
+            words.learn(texts)
+            for i, text in enumerate(texts):
+                ids = b"".join(map(words.__getitem__, text)) + end
                 rows += [(i, at // step, at // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
             of, piece, start, ids = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
