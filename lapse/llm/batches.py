@@ -23,12 +23,6 @@ class WordCache(dict):
         super().__init__()
         self._compute, self._most = compute, most
 
-    def add(self, words: list, values: list) -> None:
-        """Remember results that were computed elsewhere."""
-        if len(self) + len(words) > self._most:
-            self.clear()
-        self.update(zip(words, values))
-
     def __missing__(self, word):
         value = self._compute(word)
         if len(word) <= LONGEST_CACHED:
