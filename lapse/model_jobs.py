@@ -251,14 +251,15 @@ def churn_model_training(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, path: str, model_path: str | None = None,
-                  force_retrain: bool = False, scale: bool = False) -> cm.ChurnModel:
+                  force_retrain: bool = False, scale: bool = False,
+                  max_training_rows: int | None = None) -> cm.ChurnModel:
     model_path = model_path or default_model_path(spark, path)
     if not force_retrain:
         try:
             return cm.ChurnModel.load(spark, model_path)
         except cm.NoSavedModel:
             pass
-    result = cm.train_churn_model(features(spark, path), scale=scale)
+    result = cm.train_churn_model(features(spark, path), scale=scale, max_training_rows=max_training_rows)
     result.model.save(spark, model_path)
     return result.model
 
@@ -271,13 +272,13 @@ def score_cohort(spark: SparkSession, path: str, model: cm.ChurnModel,
 
 def daily_churn_scoring(spark: SparkSession, path: str, force_retrain: bool = False,
                         output: str | None = None, table: str = "churn_risk_list",
-                        scale: bool = False) -> DataFrame:
+                        scale: bool = False, max_training_rows: int | None = None) -> DataFrame:
     """Build features, load or train the model, score and rank the cohort, write CSV and publish.
 
     The scores are written once to the shared folder; the CSV and the
     published table are then sorted from that written result.
     """
-    model = load_or_train(spark, path, force_retrain=force_retrain, scale=scale)
+    model = load_or_train(spark, path, force_retrain=force_retrain, scale=scale, max_training_rows=max_training_rows)
     out = output or scratch_path(spark, "daily", _digest(path))
     ranked = cm.rank_by_risk(materialize(score_cohort(spark, path, model)))
     write_csv(ranked, os.path.join(out, "risk_list.csv"))
@@ -349,10 +350,10 @@ def _stack_predict(spark: SparkSession, path: str):
     return lambda df: stack.predict(df)
 
 
-def shapley_attributions(spark: SparkSession, path: str, samples: int = 16) -> DataFrame:
-    return ex.shapley_attributions(design(spark, path), labelled_design(spark, path),
-                                   _stack_predict(spark, path), preparation(spark, path).feature_names,
-                                   samples=samples)
+def shapley_attributions(spark: SparkSession, path: str, error: float = 0.05) -> DataFrame:
+    """What each feature adds to each customer's score; ``error`` is the largest standard error of an attribution."""
+    return ex.shapley_attributions(design(spark, path), labelled_design(spark, path), _stack_predict(spark, path),
+                                   preparation(spark, path).feature_names, error=error).drop("standard_error")
 
 
 def local_surrogate_explanations(spark: SparkSession, path: str, samples: int = 200) -> DataFrame:

@@ -13,6 +13,7 @@ import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +46,17 @@ def _parallel(requested: int | None) -> int:
     return max(2, min(8, cores))
 
 
-def _fit_many(jobs: list[tuple], parallel: int | None) -> list[FittedLearner]:
+def _fit_many(jobs: list[tuple], parallel: int | None, max_training_rows: int | None = None) -> list[FittedLearner]:
     """Fit (name, frame, seed) triples, several at a time as concurrent Spark jobs."""
     parallel = _parallel(parallel)
+    fit = partial(fit_learner, max_training_rows=max_training_rows)
     if parallel <= 1:
-        return [fit_learner(n, d, s) for n, d, s in jobs]
+        return [fit(n, d, s) for n, d, s in jobs]
     # Longest fits first, so the slowest learners do not start last and leave the pool idle.
     order = sorted(range(len(jobs)), key=lambda i: _COST.get(jobs[i][0], 0), reverse=True)
     results: list = [None] * len(jobs)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for i, fitted in zip(order, pool.map(lambda i: fit_learner(*jobs[i]), order)):
+        for i, fitted in zip(order, pool.map(lambda i: fit(*jobs[i]), order)):
             results[i] = fitted
     return results
 
@@ -125,11 +127,11 @@ def fit_voting(train: DataFrame, learners=LEARNERS, seed: int = 42, parallel: in
 
 
 def out_of_fold(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARNERS, key: str = "row_id",
-                parallel: int | None = PARALLEL_FITS) -> DataFrame:
+                parallel: int | None = PARALLEL_FITS, max_training_rows: int | None = None) -> DataFrame:
     """(key, churn_label, fold, p_<learner>...) where each probability comes from a model that never saw the row."""
     assigned = materialize(stratified_folds(train.select(key, LABEL, "features"), folds, seed, LABEL, key))
     jobs = [(n, assigned.where(F.col("fold") != k), seed) for k in range(folds) for n in learners]
-    fitted = _fit_many(jobs, parallel)
+    fitted = _fit_many(jobs, parallel, max_training_rows)
     parts = []
     for k in range(folds):
         base = {n: fitted[k * len(learners) + i] for i, n in enumerate(learners)}
@@ -141,13 +143,18 @@ def out_of_fold(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARN
 
 
 def fit_stacked(train: DataFrame, folds: int = 5, seed: int = 42, learners=LEARNERS, key: str = "row_id",
-                parallel: int | None = PARALLEL_FITS) -> tuple[StackedModel, DataFrame]:
-    """Fit the stack on ``train`` (key, churn_label, features); returns the model and its out-of-fold table."""
+                parallel: int | None = PARALLEL_FITS,
+                max_training_rows: int | None = None) -> tuple[StackedModel, DataFrame]:
+    """Fit the stack on ``train`` (key, churn_label, features); returns the model and its out-of-fold table.
+
+    ``max_training_rows`` bounds what each tree learner is fitted on (see ``fit_learner``); every row still gets its
+    out-of-fold probabilities.
+    """
     rows = materialize(train.select(key, LABEL, "features"))
-    oof = materialize(out_of_fold(rows, folds, seed, learners, key, parallel))
+    oof = materialize(out_of_fold(rows, folds, seed, learners, key, parallel, max_training_rows))
     meta_rows = oof.select(F.array(*[F.col(prob_col(n)) for n in learners]).alias("features"), LABEL)
     jobs = [("random_forest", meta_rows, seed)] + [(n, rows, seed) for n in learners]
-    fitted = _fit_many(jobs, parallel)
+    fitted = _fit_many(jobs, parallel, max_training_rows)
     model = StackedModel(dict(zip(learners, fitted[1:])), fitted[0])
     return model, oof
 

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.arrays import standardize_array
+from lapse.operators.sampling import training_sample
 from lapse.operators.stats import means_and_deviations
 from lapse.sources.sinks import read_text, write_text
 
@@ -143,10 +144,17 @@ class FittedLearner:
 
 
 def fit_learner(name: str, train: DataFrame, seed: int = 42, label: str = "churn_label",
-                features: str = "features") -> FittedLearner:
-    """Fit one base learner on labelled rows with ARRAY<DOUBLE> ``features``."""
+                features: str = "features", max_training_rows: int | None = None) -> FittedLearner:
+    """Fit one base learner on labelled rows with ARRAY<DOUBLE> ``features``.
+
+    Trees grown on all rows get larger with the data, and a fitted tree is held by the driver. With
+    ``max_training_rows`` tree learners see no more than about that many rows, a repeatable sample with the labels
+    in their shares. The other learners always see all rows: the size of their models is fixed.
+    """
     rows = train.select(features, F.col(label).cast("double").alias(label))
     if name in TREES:
+        if max_training_rows is not None:
+            rows = training_sample(rows, max_training_rows, seed, label, features)
         rows = in_fixed_places(rows)
     means: list[float] = []
     sds: list[float] = []

@@ -81,11 +81,13 @@ class Training:
 
 
 def train_churn_model(features: DataFrame, seed: int = 42, k: int = 5, folds: int = 5,
-                      exact_neighbours: bool = True, scale: bool = False) -> Training:
+                      exact_neighbours: bool = True, scale: bool = False,
+                      max_training_rows: int | None = None) -> Training:
     """Prepare, oversample and fit the stack on the labelled rows of ``features``.
 
     With ``scale`` every feature is also standardised (saved with the model), so
     money columns do not dominate the neighbour distances of the oversampling.
+    ``max_training_rows`` bounds the rows that each tree learner is fitted on; by default they see all.
     """
     require_both_labels(features)
     prep = fit_preparation(features)
@@ -93,7 +95,7 @@ def train_churn_model(features: DataFrame, seed: int = 42, k: int = 5, folds: in
         prep = with_scaling(features, prep)
     rows = design_matrix(features, prep).where(F.col(LABEL).isNotNull())
     oversampled = materialize(smote(rows, k=k, seed=seed, exact=exact_neighbours))
-    stack, oof = en.fit_stacked(oversampled, folds=folds, seed=seed)
+    stack, oof = en.fit_stacked(oversampled, folds=folds, seed=seed, max_training_rows=max_training_rows)
     return Training(ChurnModel(prep, stack), oversampled, oof)
 
 

@@ -1,5 +1,6 @@
 """Model outputs against independent numpy computations, and the laws of the attribution jobs."""
 
+import itertools
 import math
 import os
 
@@ -80,7 +81,7 @@ def test_shapley_laws(spark):
     df = spark.createDataFrame([(int(i), [float(v) for v in p], int(i % 2)) for i, p in enumerate(pts)],
                                "customer_id bigint, features array<double>, churn_label int")
     names = ["a", "b", "unused1", "unused2"]
-    attr = ex.shapley_attributions(df, df, _sigmoid_model, names, samples=8).toPandas()
+    attr = ex.shapley_attributions(df, df, _sigmoid_model, names, pairs=4).toPandas()
     scores = _sigmoid_model(df).toPandas().set_index("customer_id").churn_probability
     base = scores.mean()
     sums = attr.groupby("customer_id").attribution.sum()
@@ -90,6 +91,34 @@ def test_shapley_laws(spark):
     assert set(attr.groupby("customer_id").size()) == {4}
 
 
+def test_shapley_values_match_all_subsets(spark):
+    """Four features that act together, one of them barely: every value is within 0.01 of the exact one."""
+    rng = np.random.default_rng(8)
+    background, pts = rng.normal(size=(12, 4)), rng.normal(size=(4, 4))
+    pts[3] = background[0]
+
+    def model(frame):
+        x = F.col("features")
+        return frame.withColumn("churn_probability", 1 / (1 + F.exp(-(x[0] * x[1] + 2.0 * x[2] - x[0] + 0.01 * x[3]))))
+
+    def value(x, inside):
+        z = np.where([j in inside for j in range(4)], x, background)
+        return (1 / (1 + np.exp(-(z[:, 0] * z[:, 1] + 2 * z[:, 2] - z[:, 0] + 0.01 * z[:, 3])))).mean()
+
+    def exact(x, j):
+        others = [k for k in range(4) if k != j]
+        return sum(math.factorial(size) * math.factorial(3 - size) / 24 * (value(x, {*inside, j}) - value(x, set(inside)))
+                   for size in range(4) for inside in itertools.combinations(others, size))
+
+    frame = lambda rows: spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(rows)],
+                                               "customer_id bigint, features array<double>")
+    found = ex.shapley_attributions(frame(pts), frame(background), model, list("abcd"), error=0.0025, pairs=1000).collect()
+    assert len(found) == 16
+    for r in found:
+        assert r["standard_error"] <= 0.0025
+        assert abs(r["attribution"] - exact(pts[r["customer_id"]], "abcd".index(r["feature"]))) < 0.01, r
+
+
 def test_local_surrogates_recover_linear_slopes(spark):
     rng = np.random.default_rng(9)
     pts = rng.normal(size=(5, 3)) * [1.0, 2.0, 0.5]

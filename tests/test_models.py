@@ -1,7 +1,8 @@
 """Learners, ensembles, oversampling and metrics on small generated data with known answers."""
 
-import os
 import math
+import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from lapse.operators import learners as le
 from lapse.operators import metrics as me
 from lapse.operators.explain import linear_attributions, logistic_coefficients
 from lapse.operators.neighbours import TooFewRows, nearest_neighbours
-from lapse.operators.sampling import balanced_weights, stratified_folds, stratified_holdout
+from lapse.operators.sampling import balanced_weights, stratified_folds, stratified_holdout, training_sample
 from lapse.operators.smote import smote
 
 
@@ -116,6 +117,28 @@ def test_folds_and_weights(spark):
     assert all(abs(r["s"] - 503 / 2) < 1e-9 for r in w)
 
 
+def test_training_sample_is_the_same_for_any_partitioning(spark):
+    """600 different rows and 300 copies of one; labels keep their shares, and no row is taken more often than it occurs."""
+    rows = planted(spark, 600).select("features", "churn_label")
+    copies = spark.range(300).select(F.array(F.lit(1.0), F.lit(2.0), F.lit(3.0)).alias("features"), F.lit(1).alias("churn_label"))
+    rows = rows.union(copies)
+    size = dict(rows.groupBy("churn_label").count().collect())
+    number = lambda df: Counter((tuple(r["features"]), r["churn_label"]) for r in df.collect())
+    first = number(training_sample(rows, 400))
+    assert first == number(training_sample(rows.repartition(7), 400)) and not first - number(rows)
+    for label, n in size.items():
+        assert sum(k for (_, of), k in first.items() if of == label) == 400 * n // 900
+    assert number(training_sample(rows, 900)) == number(rows)
+    assert sum(number(training_sample(rows, 1)).values()) == 2  # one of each label
+
+
+def test_bounded_trees_still_find_the_signal(split):
+    train, test = split
+    for name in ("decision_tree", "random_forest"):
+        model = le.fit_learner(name, train, max_training_rows=500)
+        assert me.exact_auc_value(model.predict(test, "churn_probability")) > 0.85
+
+
 def test_smote_geometry(spark):
     """Six minority points on y = 2x and twenty majority points: fourteen new points on that segment."""
     minority = [(i, [float(i), 2.0 * i], 0) for i in range(1, 7)]
