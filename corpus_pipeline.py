@@ -1,7 +1,8 @@
 """Prepare documents for training: filter, deduplicate, mask and pack them.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables, and returns
-a table; all but the last return documents with the same columns as they got. ``run`` keeps each stage's result as
+a table; all but the last return documents with the same columns as they got. Documents need ``doc_id`` and ``text``;
+``n_chars``, where it is there, follows the text. ``run`` keeps each stage's result as
 Parquet in the shared checkpoint folder, so that a failed stage starts from the last finished one.
 """
 
@@ -23,20 +24,27 @@ def _apart(docs: DataFrame) -> DataFrame:
 
 def _joined(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows like those of ``docs`` from what ``_apart`` gave, without documents of which no word is left."""
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return texts.where(F.col("text").rlike(r"[^ \t-\r]")).select("doc_id.*", "text", n_chars).select(docs.columns)
+    left = texts.where(F.col("text").rlike(r"[^ \t-\r]")).select("doc_id.*", "text")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have an id and pass the quality rules."""
-    rows = docs.where("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("doc_id"), "text")
+    """Documents that pass the quality rules."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     return quality_rules.judged(rows).where("kept").select("doc_id.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of each document."""
-    first = near_duplicates.grouped(docs).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates.
+
+    Documents are told apart by their id and text, so different texts under one id, or without an id, are judged each
+    for itself. Of rows alike in both, one stays.
+    """
+    rows = docs.withColumn("row of stage", F.xxhash64("doc_id", "text"))
+    first = near_duplicates.grouped(rows, id_col="row of stage").where("kept").select(F.col("doc_id").alias("row of stage"))
+    return rows.join(first, "row of stage", "left_semi").dropDuplicates(["row of stage"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
