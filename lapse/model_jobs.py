@@ -350,8 +350,11 @@ def _stack_predict(spark: SparkSession, path: str):
     return lambda df: stack.predict(df)
 
 
-def shapley_attributions(spark: SparkSession, path: str, error: float = 0.05) -> DataFrame:
-    """What each feature adds to each customer's score; ``error`` is the largest standard error of an attribution."""
+def shapley_attributions(spark: SparkSession, path: str, error: float = 0.1) -> DataFrame:
+    """What each feature adds to each customer's score.
+
+    ``error`` is the largest standard error of an attribution; half of it takes four times the work.
+    """
     return ex.shapley_attributions(design(spark, path), labelled_design(spark, path), _stack_predict(spark, path),
                                    preparation(spark, path).feature_names, error=error).drop("standard_error")
 
