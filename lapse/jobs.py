@@ -20,6 +20,7 @@ from lapse.plans import features as fe
 from lapse.plans import purchases as pu
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
+from lapse.plans import source_audit as au
 from lapse.plans import trends as tr
 from lapse.session import scratch_path
 from lapse.sources import sql_file
@@ -228,3 +229,18 @@ def cart_intent(spark: SparkSession, path: str) -> DataFrame:
     """Products each customer put in the cart by the cutoff: bought since, or still waiting there."""
     tables, clock = _open(spark, path)
     return carts.cart_intent(tables.events, tables.orders, tables.order_items, tables.variants, clock)
+
+
+def repurchase_curve(spark: SparkSession, path: str) -> DataFrame:
+    """How long customers take to buy again, those still silent included: after how many days is silence churn?"""
+    orders = load_tables(spark, path).orders
+    return pu.repurchase_curve(orders, sn.latest_order_time(orders))
+
+
+def source_audit(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Before the daily build: count the rows that its joins would lose and copy them to a new folder for repair.
+
+    By default that is a folder named for the time of the audit, under ``quarantine`` in the shared checkpoint folder.
+    """
+    folder = quarantine or os.path.join(_snapshot_root(spark, path, "quarantine"), f"{dt.datetime.now():%Y-%m-%dT%H%M%S.%f}")
+    return au.source_audit(load_tables(spark, path), folder)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import threading
 
@@ -25,11 +26,13 @@ from lapse.operators import sampling as sa
 from lapse.operators.correlation import correlated_pairs
 from lapse.operators.drift import feature_drift as drift_between
 from lapse.operators.neighbours import minority_label, nearest_neighbours
+from lapse.operators.separation import churn_drivers as drivers_among
 from lapse.operators.smote import smote
 from lapse.operators.stats import means_and_deviations
 from lapse.plans import churn_model as cm
 from lapse.plans import segments as sg
 from lapse.plans import snapshot as sn
+from lapse.plans import value as va
 from lapse.plans.feature_table import FEATURE_COLUMNS, NUMERIC_FEATURES, build_feature_table
 from lapse.plans.snapshots import build_snapshots, label_windows
 from lapse.plans.validation import validate_over_time
@@ -421,3 +424,28 @@ def feature_drift(spark: SparkSession, path: str) -> DataFrame:
 def time_based_validation(spark: SparkSession, path: str) -> DataFrame:
     """Train on the snapshot of a year ago and measure every later month: does the model last, and how long?"""
     return validate_over_time(load_tables(spark, path), trained=13, tested=range(11, 0, -1))
+
+
+# ---------------------------------------------------------------- drivers and value
+
+def churn_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """How well each feature alone tells churned from retained customers: real drivers, and features without signal."""
+    return drivers_among(features(spark, path), [*NUMERIC_FEATURES, *pr.BOOLEANS])
+
+
+def revenue_at_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Customers by the yearly revenue that their churn would cost, so a retention budget reaches the right ones first."""
+    tables = load_tables(spark, path)
+    revenue = va.yearly_revenue(tables.orders, sn.load_clock(tables).cutoff)
+    return va.revenue_at_risk(score_cohort(spark, path, load_or_train(spark, path)), revenue)
+
+
+def customer_value_forecast(spark: SparkSession, path: str, report: str | None = None) -> DataFrame:
+    """Each customer's revenue in the coming year, from what similar customers spent last year.
+
+    ``report`` names the JSON file for the error on customers that a trial model did not learn from; by default it is
+    ``value_forecast/<tables>/error.json`` in the shared checkpoint folder.
+    """
+    forecast, error = va.customer_value_forecast(load_tables(spark, path))
+    write_text(spark, report or os.path.join(scratch_path(spark, "value_forecast", _digest(path)), "error.json"), json.dumps(error))
+    return forecast

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.ratios import safe_ratio
+from lapse.operators.running import running_sums
 from lapse.session import materialize
 
 
@@ -33,19 +34,10 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 def _largest_gap(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """The greatest distance between the running shares of both sets.
-
-    Values are dealt in order into ranges of about equal size. Running sums within a range start from the sums of the
-    ranges before it, so no task sorts a whole feature.
-    """
-    dealt = materialize(counts.where("value IS NOT NULL").repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
-    earlier = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("feature", "range").agg(F.sum("now").alias("now"), F.sum("before").alias("before")).select(
-        "feature", "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_start") for c in ("now", "before")])
-    so_far = Window.partitionBy("feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    running = dealt.select("feature", "range", *[F.sum(c).over(so_far).alias(c) for c in ("now", "before")])
-    share = lambda c: safe_ratio(F.col(c) + F.col(f"{c}_start"), F.col(f"n_{c}"))
-    return running.join(starts, ["feature", "range"]).join(totals, "feature").groupBy("feature").agg(
+    """The greatest distance between the running shares of both sets."""
+    running = running_sums(counts.where("value IS NOT NULL"), ["feature"], ["value"], ["now", "before"])
+    share = lambda c: safe_ratio(F.col(f"{c}_so_far"), F.col(f"n_{c}"))
+    return running.join(totals, "feature").groupBy("feature").agg(
         F.max(F.abs(share("now") - share("before"))).alias("distance"))
 
 

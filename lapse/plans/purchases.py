@@ -1,4 +1,4 @@
-"""What paid orders say about coming back: active cycles parted by lapses, and retention by month of first purchase."""
+"""What paid orders say about coming back: cycles parted by lapses, time to the next order, retention by first month."""
 
 from __future__ import annotations
 
@@ -77,3 +77,34 @@ def repeat_purchase_cohorts(orders: DataFrame, latest: dt.datetime | None) -> Da
     return grid.join(active, ["cohort_month", "months_since"], "left").select(
         "cohort_month", "months_since", "cohort_customers", buyers.alias("buyers"),
         safe_ratio(buyers, F.col("cohort_customers")).alias("buyer_share"), "revenue")
+
+
+def repurchase_curve(orders: DataFrame, latest: dt.datetime | None) -> DataFrame:
+    """Per number of days: the share of customers who wait longer than that for their next order.
+
+    The wait after a customer's last order is open: it counts as silent for as long as it was observed, up to ``latest``
+    (the estimate of Kaplan and Meier). Orders less than a day apart have waited 0 days, so those of one day are summed
+    up first and a reseller's orders need no sort. The curve has at most one row per day of history.
+    """
+    days = (
+        dated_purchases(orders)
+        .groupBy("customer_id", F.floor(epoch_micros(F.col("created_at")) / F.lit(MICROS_PER_DAY)).alias("day"))
+        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count(F.lit(1)).alias("orders"))
+    )
+    next_at = F.lead("first_at").over(Window.partitionBy("customer_id").orderBy("day"))
+    until = F.lit(None).cast("timestamp_ntz") if latest is None else ts_literal(latest)
+    ended = F.col("next_at").isNotNull().cast("int")
+    waits = F.array(
+        F.struct(F.lit(0).cast("bigint").alias("days"), (F.col("orders") - 1).alias("bought"), F.lit(0).alias("still_open")),
+        F.struct(elapsed_days(F.col("last_at"), F.coalesce("next_at", until)).alias("days"), ended.cast("bigint").alias("bought"),
+                 (1 - ended).alias("still_open")))
+    lengths = (
+        days.withColumn("next_at", next_at).select(F.inline(waits))
+        .groupBy("days").agg(F.sum("bought").alias("bought"), F.sum("still_open").alias("still_open"))
+        .where("bought + still_open > 0")
+    )
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    stays = 1 - F.col("bought") / F.col("waiting")
+    return lengths.withColumn("waiting", F.sum(F.col("bought") + F.col("still_open")).over(longer)).select(
+        "days", "waiting", "bought", "still_open", F.product(stays).over(shorter).alias("silent_share"))

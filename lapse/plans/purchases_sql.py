@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for purchase cycles, retention cohorts and cart intent, order by order."""
+"""Reference SQL (DuckDB dialect) for purchase cycles, waits for the next order, retention cohorts and cart intent, order by order."""
 
 _PAID = """
 paid AS (
@@ -83,3 +83,17 @@ SELECT customer_id, count(*)::BIGINT AS carted_products, count(*) FILTER (bought
            AS open_days
 FROM judged GROUP BY customer_id
 """
+
+REPURCHASE_CURVE_SQL = f"""
+WITH {_PAID},
+waits AS (
+    SELECT created_at, lead(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) AS next_at FROM paid
+),
+lengths AS (
+    SELECT (epoch_us(coalesce(next_at, (SELECT max(created_at) FROM shop_orders))) - epoch_us(created_at)) // 86400000000 AS days,
+           count(next_at)::BIGINT AS bought, (count(*) - count(next_at))::BIGINT AS still_open
+    FROM waits GROUP BY 1
+),
+counted AS (SELECT *, (sum(bought + still_open) OVER (ORDER BY days DESC))::BIGINT AS waiting FROM lengths)
+SELECT days, waiting, bought, still_open, product(1 - bought / waiting) OVER (ORDER BY days) AS silent_share FROM counted
+"""

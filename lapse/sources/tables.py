@@ -123,17 +123,19 @@ class Tables:
     def __post_init__(self) -> None:
         self._cache: dict[str, DataFrame] = {}
 
+    def stored(self, name: str) -> DataFrame:
+        """The table as it is stored, with columns that the library does not use."""
+        if name in self.frames:
+            return self.frames[name]
+        if self.path is None:
+            raise KeyError(f"no source for table {name}")
+        return self.spark.read.parquet(os.path.join(self.path, f"{name}.parquet"))
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown source table {name}")
         if name not in self._cache:
-            if name in self.frames:
-                df = self.frames[name]
-            elif self.path is not None:
-                df = self.spark.read.parquet(os.path.join(self.path, f"{name}.parquet"))
-            else:
-                raise KeyError(f"no source for table {name}")
-            self._cache[name] = conform(name, df)
+            self._cache[name] = conform(name, self.stored(name))
         return self._cache[name]
 
     def validate(self, names=TABLE_NAMES) -> "Tables":
