@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from lapse.operators import explain as ex
 from lapse.operators import learners as le
 from lapse.operators import logistic
 
@@ -36,3 +37,15 @@ def test_logistic_model_is_the_same_after_saving(spark, tmp_path):
     fitted.save(spark, str(tmp_path / "m"))
     again = le.FittedLearner.load(spark, str(tmp_path / "m"))
     assert fitted.predict(rows, "p").orderBy("customer_id").collect() == again.predict(rows, "p").orderBy("customer_id").collect()
+
+
+def test_linear_attributions_and_intercept_give_the_score(spark):
+    x, y = _correlated(80)
+    rows = spark.createDataFrame([(i, r.tolist(), int(v)) for i, (r, v) in enumerate(zip(x, y))],
+                                 "customer_id bigint, features array<double>, churn_label int")
+    fitted = le.fit_learner("logistic", rows)
+    scores = {r["customer_id"]: r["p"] for r in fitted.predict(rows, "p").collect()}
+    margins = dict.fromkeys(scores, fitted.model.intercept)
+    for r in ex.linear_attributions(rows, fitted, ["a", "b", "c", "d"]).collect():
+        margins[r["customer_id"]] += r["attribution"]
+    assert all(abs(1 / (1 + np.exp(-margins[i])) - p) < 1e-12 for i, p in scores.items())
