@@ -38,3 +38,6 @@ def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch):
         want |= {(i, rank + 1, int(j)) for rank, j in enumerate(order)}
     got = neighbours.nearest_neighbours(df, 5).collect()
     assert {(r["customer_id"], r["rank"], r["neighbour_id"]) for r in got} == want
+    near = neighbours.nearest_neighbours(df, 5, exact=False).collect()
+    assert len(near) == 2500
+    assert len({(r["customer_id"], r["neighbour_id"]) for r in near} & {(i, j) for i, _, j in want}) >= 0.9 * 2500
