@@ -60,6 +60,21 @@ def test_customers_are_scored_with_the_saved_model_at_any_cutoff(spark, tables,
         mj.score_customers(spark, tables, model_path=f"{scratch}/none")
 
 
+def test_first_scoring_trains_the_model(spark, tables, model, scratch, monkeypatch):
+    """Without a model of these tables, one is trained and saved; later runs use it."""
+    trained = []
+
+    def train(features, **_):
+        trained.append(features)
+        return cm.Training(model, None, None)
+
+    monkeypatch.setattr(cm, "train_churn_model", train)
+    monkeypatch.setattr(mj, "default_model_path", lambda *_: f"{scratch}/new")
+    first, second = (_scores(mj.score_customers(spark, tables).collect()) for _ in range(2))
+    assert first == second == _scores(model.score(mj.features(spark, tables)).collect())
+    assert len(trained) == 1
+
+
 def test_segments_add_up_to_the_cohort(spark, tables, model):
     scores = _scores(mj.score_customers(spark, tables).collect())
     by_type = mj.risk_by_segment(spark, tables).groupBy("segment_type").agg(
