@@ -64,3 +64,15 @@ def test_forest_splits_large_nodes_together(spark, monkeypatch):
     assert len(model.top) > 100
     new = table(spark, x[1000:], y[1000:]).select("label", model.probability(F.col("features")).alias("p"))
     assert new.where((F.col("p") > 0.5).cast("double") == F.col("label")).count() > 450
+
+
+def test_counting_ranges_and_sorting_rows_grow_the_same_tree(monkeypatch):
+    """Made-up rows; large nodes are counted by range, small ones sorted."""
+    rng = np.random.default_rng(7)
+    bins = np.stack([rng.integers(0, n, 3000) for n in (2, 128, 2, 40)]).astype(np.uint8)
+    label = ((bins[1] > 60) ^ (bins[0] == 1) ^ (rng.random(3000) < 0.2)).astype(np.uint8)
+    trees = []
+    for ranges in (0, 2, 1000):
+        monkeypatch.setattr(dt, "RANGES_A_ROW", ranges)
+        trees.append(dt.grown(bins, label, rng.integers(1, 2, 3000), (0.9, 1.2), 2, 30, np.random.default_rng(1)).tobytes())
+    assert trees[0] == trees[1] == trees[2]
