@@ -1,4 +1,4 @@
-"""Boosted trees for several sets of rows, fitted in the same passes."""
+"""Boosted trees for several sets of rows, fitted together."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -39,3 +39,23 @@ def test_models_fitted_together_equal_those_fitted_alone(spark, scratch, monkeyp
         again = FittedLearner.load(spark, f"{scratch}/model")
         scores = alone.predict(again.predict(model.predict(rows, "a"), "b"), "c").select("a", "b", "c", "churn_label").collect()
         assert all(r["a"] == r["b"] == r["c"] and (r["a"] > 0.5) == r["churn_label"] for r in scores)
+
+
+def test_small_models_are_fitted_within_tasks_with_the_same_trees(spark, monkeypatch):
+    """Made-up rows. A job for each level of each tree would take longer than the work itself."""
+    monkeypatch.setattr(boosting, "ROUNDS", 4)
+    x = F.pmod(F.col("id") * 53, F.lit(211)) / 211
+    rows = spark.range(1200).select(
+        "id", F.array(x, F.pmod("id", F.lit(5)).cast("double")).alias("features"), ((x > 0.3) != (F.col("id") % 11 == 0)).cast("double").alias("label"))
+    frames = [rows.where("id % 4 > 0"), rows.where("id % 4 < 2"), rows]
+
+    def fitted(**how):
+        spark.sparkContext.setJobGroup(f"boosting {how}", "")
+        models = boosting.fit_boosted_trees(frames, "features", "label", **how)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {how}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return [model.to_lists() for model in models], jobs
+
+    (within, few), (mixed, _), (passes, many) = fitted(), fitted(task_rows=1000), fitted(task_rows=500)
+    assert within == mixed == passes
+    assert few < 20 < many
